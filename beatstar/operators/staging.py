@@ -118,7 +118,7 @@ def stage_songs(songs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # Reference SQL (DuckDB, over views named like the raw tables) of the staged rows.
-def _long_text_sql(columns) -> str:
+def long_text_sql(columns) -> str:
     return "coalesce(" + " OR ".join(f"length({c}) > {MAX_TEXT}" for c in columns) + ", false)"
 
 
@@ -127,7 +127,7 @@ _USER_INT_SQL = (
     f"CASE WHEN regexp_full_match({_STRIPPED_USER_SQL}, '[+-]?[0-9]+') "
     f"THEN TRY_CAST({_STRIPPED_USER_SQL} AS INTEGER) END"
 )
-_BAD_USER_SQL = f"(userId IS NOT NULL AND {_STRIPPED_USER_SQL} <> '' AND {_USER_INT_SQL} IS NULL)"
+BAD_USER_SQL = f"(userId IS NOT NULL AND {_STRIPPED_USER_SQL} <> '' AND {_USER_INT_SQL} IS NULL)"
 
 STAGED_EVENTS_SQL = f"""
 SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,
@@ -135,7 +135,7 @@ SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEG
        CAST(trunc(registration) AS DECIMAL(18,0)) AS registration, CAST(sessionId AS INTEGER) AS sessionid,
        song, CAST(status AS INTEGER) AS status, ts, userAgent AS useragent, {_USER_INT_SQL} AS userid
 FROM listen_log
-WHERE NOT {_BAD_USER_SQL} AND NOT {_long_text_sql(schemas.TEXT_LOG_COLUMNS)}
+WHERE NOT {BAD_USER_SQL} AND NOT {long_text_sql(schemas.TEXT_LOG_COLUMNS)}
 """
 
 STAGED_SONGS_SQL = f"""
@@ -145,9 +145,9 @@ SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_name,
        artist_location, song_id, title, CAST(trunc(duration) AS DECIMAL(18,0)) AS duration,
        CAST(year AS INTEGER) AS year
 FROM song_feed
-WHERE NOT {_long_text_sql(schemas.TEXT_SONG_COLUMNS)}
+WHERE NOT {long_text_sql(schemas.TEXT_SONG_COLUMNS)}
 """
 
 QUARANTINED_EVENT_COUNT_SQL = f"""
-SELECT count(*) AS n FROM listen_log WHERE {_BAD_USER_SQL} OR {_long_text_sql(schemas.TEXT_LOG_COLUMNS)}
+SELECT count(*) AS n FROM listen_log WHERE {BAD_USER_SQL} OR {long_text_sql(schemas.TEXT_LOG_COLUMNS)}
 """

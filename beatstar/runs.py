@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatstar.operators import core, lake, staging, warehouse
+from beatstar.operators import approx, core, lake, listening, matching, monitoring, staging, warehouse
 from beatstar.session import use_utc
 from beatstar.sources import feeds
 
@@ -128,3 +128,101 @@ def md5_play_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_songs_whole_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.match_whole_seconds(staged_events(spark, tables_dir), staged_songs(spark, tables_dir))
+
+
+# --- listening analyses ------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.daily_active_users(listen_log(spark, tables_dir))
+
+
+def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.monthly_active_users(listen_log(spark, tables_dir))
+
+
+def plays_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.plays_by_weekday_hour(listen_log(spark, tables_dir))
+
+
+def plays_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.plays_by_location(listen_log(spark, tables_dir))
+
+
+def user_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.user_listening_profile(listen_log(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.session_summary(listen_log(spark, tables_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.sessionize_by_gap(listen_log(spark, tables_dir))
+
+
+def users_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.users_level_history(listen_log(spark, tables_dir))
+
+
+def level_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.level_conversions(users_level_history(spark, tables_dir))
+
+
+def churned_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.churned_users(listen_log(spark, tables_dir))
+
+
+def upgrade_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.upgrade_funnel(listen_log(spark, tables_dir))
+
+
+def top_songs_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.top_songs_monthly(lake_songplays(spark, tables_dir))
+
+
+def top_artists_by_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listening.top_artists_by_listeners(lake_songplays(spark, tables_dir))
+
+
+# --- catalog coverage and load monitoring ------------------------------------
+
+def unmatched_plays_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.unmatched_plays_report(listen_log(spark, tables_dir), song_feed(spark, tables_dir))
+
+
+def match_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.match_rate_by_day(listen_log(spark, tables_dir), song_feed(spark, tables_dir))
+
+
+def normalized_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.normalized_match(listen_log(spark, tables_dir), song_feed(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.late_arrivals(listen_log(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.duplicate_deliveries(listen_log(spark, tables_dir))
+
+
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.file_quality_report(listen_log(spark, tables_dir))
+
+
+# --- approximate aggregates --------------------------------------------------
+
+def approx_daily_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_uniques(listen_log(spark, tables_dir))
+
+
+def approx_listeners_per_song(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_song(lake_songplays(spark, tables_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_session_length_quantiles(listening.session_rows(listen_log(spark, tables_dir)))
+
+
+def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_songs(lake_songplays(spark, tables_dir))
