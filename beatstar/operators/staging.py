@@ -92,8 +92,9 @@ def classify_songs(songs: DataFrame) -> DataFrame:
     return songs.withColumn("_reason", song_reason())
 
 
-def staged_events(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("_reason").isNull()).select(*staged_event_columns())
+def staged_events(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stageable rows converted to staging_events columns (plus any ``keep`` columns)."""
+    return classified.where(F.col("_reason").isNull()).select(*staged_event_columns(), *keep)
 
 
 def staged_songs(classified: DataFrame) -> DataFrame:
@@ -151,3 +152,9 @@ WHERE NOT {long_text_sql(schemas.TEXT_SONG_COLUMNS)}
 QUARANTINED_EVENT_COUNT_SQL = f"""
 SELECT count(*) AS n FROM listen_log WHERE {BAD_USER_SQL} OR {long_text_sql(schemas.TEXT_LOG_COLUMNS)}
 """
+
+STAGED_EVENTS_WITH_FILE_SQL = STAGED_EVENTS_SQL.replace(
+    "AS userid\nFROM listen_log", "AS userid, file_path\nFROM listen_log"
+)
+# Staged rows of the files of December 2018 (the month of run date 2018-12-15).
+STAGED_EVENTS_DECEMBER_2018_SQL = STAGED_EVENTS_SQL + " AND starts_with(file_path, 'log_data/2018/12/')"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatstar.functions.calendar import calendar_columns, epoch_ms_to_whole_seconds, timestamp_to_epoch_ms
 from beatstar.functions.keys import md5_play_key
 from beatstar.operators.core import filter_plays, match_plays, match_triples
-from beatstar.operators.staging import STAGED_EVENTS_SQL, STAGED_SONGS_SQL
+from beatstar.operators.staging import STAGED_EVENTS_SQL, STAGED_EVENTS_WITH_FILE_SQL, STAGED_SONGS_SQL
 
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
@@ -23,9 +23,23 @@ def staged_plays(staging_events: DataFrame) -> DataFrame:
     return filter_plays(staging_events)
 
 
+def match_staged_plays(plays: DataFrame, staging_songs: DataFrame) -> DataFrame:
+    """Staged plays left-joined to staged songs at whole seconds, play columns kept."""
+    return match_plays(plays, staging_songs.select("title", "artist_name", "duration", "song_id", "artist_id"))
+
+
+def unmatched_plays(matched: DataFrame) -> DataFrame:
+    """The staged columns of the plays that matched no song."""
+    return matched.where(F.col("song_id").isNull()).drop("song_id", "artist_id")
+
+
 def songplays_rows(plays: DataFrame, staging_songs: DataFrame) -> DataFrame:
     """Staged plays left-joined to staged songs at whole seconds, keyed by the MD5 play key."""
-    joined = match_plays(plays, staging_songs.select("title", "artist_name", "duration", "song_id", "artist_id"))
+    return fact_rows(match_staged_plays(plays, staging_songs))
+
+
+def fact_rows(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact columns of matched staged plays (plus any ``keep`` columns)."""
     return joined.select(
         md5_play_key("sessionid", "ts").alias("songplay_id"),
         epoch_ms_to_whole_seconds("ts").alias("start_time"),
@@ -36,6 +50,7 @@ def songplays_rows(plays: DataFrame, staging_songs: DataFrame) -> DataFrame:
         F.col("sessionid").alias("session_id"),
         "location",
         F.col("useragent").alias("user_agent"),
+        *keep,
     )
 
 
@@ -146,3 +161,35 @@ c AS (SELECT DISTINCT title, artist_name, duration, song_id, artist_id FROM stag
 SELECT t.song, t.artist, t.length, c.song_id, c.artist_id
 FROM t LEFT JOIN c ON t.song = c.title AND t.artist = c.artist_name AND t.length = c.duration
 """
+
+WH_USERS_TWICE_SQL = f"SELECT * FROM ({WH_USERS_SQL}) UNION ALL SELECT * FROM ({WH_USERS_SQL})"
+CHECK_NULL_COUNT_SQL = f"""
+WITH sp AS ({WH_SONGPLAYS_SQL})
+SELECT 'songplays' AS table_name, 'user_id' AS column_name, CAST(0 AS BIGINT) AS expected,
+       count(*) FILTER (WHERE user_id IS NULL) AS actual, count(*) FILTER (WHERE user_id IS NULL) = 0 AS passed
+FROM sp
+"""
+_NOT_NULL_SONGPLAYS = "songplay_id IS NOT NULL AND start_time IS NOT NULL AND user_id IS NOT NULL"
+REFRESH_COUNTS_SQL = f"""
+WITH sp AS ({WH_SONGPLAYS_SQL})
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM ({STAGED_EVENTS_SQL})) AS rows
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM ({STAGED_SONGS_SQL}))
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM sp WHERE {_NOT_NULL_SONGPLAYS})
+UNION ALL SELECT 'users', (SELECT count(*) FROM ({WH_USERS_SQL}) WHERE user_id IS NOT NULL)
+UNION ALL SELECT 'songs', (SELECT count(*) FROM ({WH_SONGS_SQL}) WHERE song_id IS NOT NULL)
+UNION ALL SELECT 'artists', (SELECT count(*) FROM ({WH_ARTISTS_SQL}) WHERE artist_id IS NOT NULL)
+UNION ALL SELECT 'time', (SELECT count(*) FROM sp WHERE {_NOT_NULL_SONGPLAYS})
+"""
+_STAGED_WITH_FILE_CTE = (f"WITH staging_events AS ({STAGED_EVENTS_WITH_FILE_SQL}), "
+                         f"staging_songs AS ({STAGED_SONGS_SQL})")
+DAILY_FACT_SQL = f"""
+{_STAGED_WITH_FILE_CTE}
+SELECT CAST(regexp_extract(e.file_path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})-events\\.json$', 1) AS DATE) AS load_date,
+       md5(CAST(e.sessionid AS VARCHAR) || strftime({_WH_START_SQL}, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       {_WH_START_SQL} AS start_time, e.userid AS user_id, e.level, s.song_id, s.artist_id,
+       e.sessionid AS session_id, e.location, e.useragent AS user_agent
+FROM (SELECT * FROM staging_events WHERE page = 'NextSong') e
+LEFT JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+WHERE e.sessionid IS NOT NULL AND e.ts IS NOT NULL AND e.userid IS NOT NULL
+"""
+

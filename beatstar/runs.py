@@ -9,11 +9,31 @@ fresh folder inside ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
 
-from beatstar.operators import approx, core, lake, listening, matching, monitoring, staging, warehouse
-from beatstar.session import use_utc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from beatstar import schemas
+from beatstar.operators import (
+    approx,
+    core,
+    dimensions,
+    lake,
+    listening,
+    matching,
+    monitoring,
+    quality,
+    staging,
+    warehouse,
+)
+from beatstar.plans import lake_jobs, warehouse_jobs
+from beatstar.session import materialize, new_work_dir, use_utc
+from beatstar.sinks import datasets
+from beatstar.sinks.warehouse_tables import Warehouse
 from beatstar.sources import feeds
+from beatstar.sources import log_lines as log_lines_source
 
 
 def song_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +246,204 @@ def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_songs(lake_songplays(spark, tables_dir))
+
+
+# --- jobs that write: lake datasets ------------------------------------------
+
+def _lake_out(spark: SparkSession, name: str) -> str:
+    return new_work_dir(spark, name) + "/lake"
+
+
+def lake_song_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write songs and artists under a fresh output root; rows written per dataset."""
+    return lake_jobs.lake_song_job(spark, song_feed(spark, tables_dir), _lake_out(spark, "lake-song-job"))
+
+
+def lake_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write users, time and songplays under a fresh output root; rows written per dataset."""
+    return lake_jobs.lake_log_job(spark, listen_log(spark, tables_dir), song_feed(spark, tables_dir),
+                                  _lake_out(spark, "lake-log-job"))
+
+
+def lake_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five lake datasets under a fresh output root; rows written per dataset."""
+    return lake_jobs.lake_etl(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir),
+                              _lake_out(spark, "lake-etl"))
+
+
+def write_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the users dimension unpartitioned and return what reads back."""
+    path = new_work_dir(spark, "users") + "/users"
+    datasets.write_dataset(lake_users(spark, tables_dir), path, "error")
+    return datasets.read_dataset(spark, path, schemas.LAKE_USERS)
+
+
+def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the lake fact by (year, month) and return rows per written partition."""
+    path = new_work_dir(spark, "songplays") + "/songplays"
+    datasets.write_dataset(lake_songplays(spark, tables_dir), path, "error", ["year", "month"])
+    return datasets.partition_counts(datasets.read_dataset(spark, path, schemas.LAKE_SONGPLAYS), ["year", "month"])
+
+
+# --- jobs that write: warehouse tables ---------------------------------------
+
+def _warehouse(spark: SparkSession, name: str) -> tuple[Warehouse, str]:
+    root = new_work_dir(spark, name)
+    wh = Warehouse(spark, "wh_" + uuid.uuid4().hex[:12], f"{root}/db")
+    wh.create_tables()
+    return wh, root
+
+
+def stage_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace staging_events with every convertible log row; returns the table."""
+    wh, root = _warehouse(spark, "stage-events")
+    warehouse_jobs.stage_events(wh, listen_log(spark, tables_dir), f"{root}/quarantine")
+    return wh.table("staging_events")
+
+
+def stage_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace staging_songs with every convertible catalog row; returns the table."""
+    wh, root = _warehouse(spark, "stage-songs")
+    warehouse_jobs.stage_songs(wh, song_feed(spark, tables_dir), f"{root}/quarantine")
+    return wh.table("staging_songs")
+
+
+def stage_events_by_run_date(spark: SparkSession, tables_dir: str, run_date=dt.date(2018, 12, 15)) -> DataFrame:
+    """Stage only the files of the run date's month; returns staging_events."""
+    wh, root = _warehouse(spark, "stage-month")
+    rows = feeds.log_rows_of_month(listen_log(spark, tables_dir), run_date)
+    warehouse_jobs.stage_events(wh, rows, f"{root}/quarantine")
+    return wh.table("staging_events")
+
+
+def clear_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the log, then clear staging_events; returns the table and its row count."""
+    wh, root = _warehouse(spark, "clear")
+    warehouse_jobs.stage_events(wh, listen_log(spark, tables_dir), f"{root}/quarantine")
+    wh.clear_table("staging_events")
+    return spark.createDataFrame([("staging_events", wh.count("staging_events"))], warehouse_jobs.COUNTS_SCHEMA)
+
+
+def load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill songplays, then replace it from a query whose columns bind by position."""
+    wh, _ = _warehouse(spark, "load-fact")
+    query = wh_songplays(spark, tables_dir)
+    wh.load_fact("songplays", query.where(F.col("song_id").isNotNull()))
+    renamed = query.toDF(*[f"c{i}" for i in range(len(query.columns))])
+    wh.load_fact("songplays", renamed)
+    return wh.table("songplays")
+
+
+def load_dim_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load users twice, then once more in 'TRUNCATE' mode; only the last load remains."""
+    wh, _ = _warehouse(spark, "load-dim-truncate")
+    query = wh_users(spark, tables_dir)
+    wh.load_dimension("users", query, "insert")
+    wh.load_dimension("users", query, "insert")
+    wh.load_dimension("users", query, "TRUNCATE")
+    return wh.table("users")
+
+
+def load_dim_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the users query twice to an empty users table."""
+    wh, _ = _warehouse(spark, "load-dim-insert")
+    query = wh_users(spark, tables_dir)
+    wh.load_dimension("users", query, "insert")
+    wh.load_dimension("users", query, "insert")
+    return wh.table("users")
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the warehouse; rows stored per table."""
+    wh, root = _warehouse(spark, "refresh")
+    return warehouse_jobs.warehouse_refresh(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir),
+                                            wh, root)
+
+
+def check_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured NULL check of the fact's user_id, on every fact row."""
+    return quality.check_null_count(wh_songplays(spark, tables_dir), "songplays", "user_id", 0)
+
+
+def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the warehouse, run every configured rule and return the written report.
+
+    The suite raises after writing the report when a rule does not pass; the report
+    is what this run returns either way.
+    """
+    wh, root = _warehouse(spark, "check-suite")
+    warehouse_jobs.warehouse_refresh(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir), wh, root)
+    rules = spark.read.parquet(feeds.table_path(tables_dir, "quality_rules"))
+    tables = {t: wh.table(t) for t in schemas.WAREHOUSE_TABLES}
+    report_path = f"{root}/quality_report"
+    try:
+        return quality.check_suite(spark, rules, tables, report_path)
+    except quality.QualityCheckFailed:
+        return spark.read.schema(quality.REPORT_SCHEMA).parquet(report_path)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the declared constraints in the warehouse tables as built."""
+    events, songs = staged_events(spark, tables_dir), staged_songs(spark, tables_dir)
+    fact = warehouse.wh_songplays(events, songs)
+    return quality.check_constraints({
+        "songplays": fact,
+        "users": warehouse.wh_users(events),
+        "songs": warehouse.wh_songs(songs),
+        "artists": warehouse.wh_artists(songs),
+        "time": warehouse.wh_time(fact),
+    })
+
+
+def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify and parse raw log lines; lines that are not ok are also quarantined."""
+    use_utc(spark)
+    lines = log_lines_source.read_log_lines(spark, feeds.table_path(tables_dir, "log_lines"))
+    path = new_work_dir(spark, "parsed-lines")
+    parsed = log_lines_source.parse_log_lines(lines)
+    parsed.write.mode("error").parquet(path)
+    stored = spark.read.parquet(path)
+    stored.where(F.col("outcome") != "ok").select("file_path", "line_no", "outcome").write.parquet(path + "-quarantine")
+    return stored
+
+
+def daily_load_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of the log into the daily fact, rerun some days, return the table."""
+    wh, root = _warehouse(spark, "daily")
+    log = listen_log(spark, tables_dir)
+    warehouse_jobs.stage_songs(wh, song_feed(spark, tables_dir), f"{root}/quarantine")
+    days = warehouse_jobs.log_days(log)
+    # a backfill of the whole span, then single-day reruns and an overlapping backfill
+    warehouse_jobs.load_days(wh, log, days)
+    for day in days[:: max(1, len(days) // 4)]:
+        warehouse_jobs.load_day(wh, log, day)
+    warehouse_jobs.load_days(wh, log, days[-7:])
+    return warehouse_jobs.daily_fact(wh)
+
+
+def rematch_unmatched_plays(spark: SparkSession, tables_dir: str, cutoff: str = "song_data/M") -> DataFrame:
+    """Load the fact against the catalog files before ``cutoff``, then rematch its NULL-song rows
+    against the whole catalog; returns the fact afterwards."""
+    root = new_work_dir(spark, "rematch")
+    songs = song_feed(spark, tables_dir)
+    plays = warehouse.staged_plays(staged_events(spark, tables_dir))
+    older = staging.stage_songs(songs.where(F.col("file_path") < cutoff))[0]
+    warehouse_jobs.store_fact(warehouse_jobs.initial_fact(plays, older), f"{root}/fact", f"{root}/pending-1")
+    grown = staging.stage_songs(songs)[0]
+    warehouse_jobs.rematch_pending(spark, f"{root}/fact", f"{root}/pending-1", f"{root}/pending-2", grown,
+                                   f"{root}/rematched")
+    return warehouse_jobs.read_fact(spark, f"{root}/fact", f"{root}/pending-2")
+
+
+def users_latest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each daily file's users into the users table in date order; returns the table."""
+    root = new_work_dir(spark, "users-merge")
+    log = listen_log(spark, tables_dir)
+    state = None
+    days = warehouse_jobs.log_days(log)
+    for i, day in enumerate(days):
+        state = dimensions.merge_users(state, log.where(F.col("file_path") == warehouse_jobs.day_file(day)))
+        # store the table weekly (and at the end), which also bounds the plan's lineage
+        if i % 7 == 6 or i == len(days) - 1:
+            state = materialize(state, f"{root}/v{i}")
+    return dimensions.users_table(state)

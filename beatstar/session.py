@@ -8,7 +8,6 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,12 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    """A fresh, uniquely named path under the shared checkpoint folder (not created yet)."""
     root = checkpoint_root(spark)
-    path = f"{root}/beatstar/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/beatstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
