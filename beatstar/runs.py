@@ -20,11 +20,14 @@ from beatstar.operators import (
     approx,
     core,
     dimensions,
+    graph,
     lake,
     listening,
     matching,
+    models,
     monitoring,
     quality,
+    similarity,
     staging,
     warehouse,
 )
@@ -447,3 +450,35 @@ def users_latest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         if i % 7 == 6 or i == len(days) - 1:
             state = materialize(state, f"{root}/v{i}")
     return dimensions.users_table(state)
+
+
+# --- graphs, similarity and learned scores ---------------------------------------
+
+def artist_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog artist ids grouped into components linked by shared names or songs."""
+    return graph.artist_clusters(song_feed(spark, tables_dir))
+
+
+def artist_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of artists over play-to-play transitions within sessions."""
+    return graph.artist_transition_rank(lake_songplays(spark, tables_dir))
+
+
+def similar_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most similar songs per played song by cosine of listener play counts."""
+    return similarity.similar_songs(lake_songplays(spark, tables_dir))
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of every user who has not cancelled."""
+    return models.churn_prediction(listen_log(spark, tables_dir))
+
+
+def upgrade_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of moving to paid for every user currently on the free level."""
+    return models.upgrade_propensity(listen_log(spark, tables_dir))
+
+
+def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unheard catalog songs per listener from implicit play feedback."""
+    return models.song_recommendations(lake_songplays(spark, tables_dir))
