@@ -1,8 +1,12 @@
 """Approximate aggregates for very large inputs: sketches instead of exact distinct sets.
 
-``approx_count_distinct`` is Spark's HyperLogLog++ (a fixed-size register array per
-group, merged map-side), and ``percentile_approx`` keeps a bounded quantile summary
-per group; neither ever gathers a group's values in one place.
+Distinct counts use the HyperLogLog sketch aggregate ``hll_sketch_agg`` (Apache
+DataSketches): a group's sketch has bounded size (2^lg_k registers), is merged
+map-side, keeps the exact set of hashed values while a group is small (so small
+days and songs are counted exactly) and has about 1.04/sqrt(2^lg_k) relative error
+beyond.  Sketches also merge across days with ``hll_union_agg`` for rollups.
+``percentile_approx`` keeps a bounded quantile summary per group.  None of them
+ever gathers a group's values in one place.
 """
 
 from __future__ import annotations
@@ -17,20 +21,21 @@ from beatstar.operators.listening import user_events
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_uniques(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per UTC day (relative standard deviation ``rsd``)."""
+def distinct_estimate(c, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``c`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_uniques(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per UTC day (about 0.8% relative error at lg_k=14)."""
     ev = user_events(log)
-    return ev.groupBy(utc_date("ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")
-    )
+    return ev.groupBy(utc_date("ts").alias("day")).agg(distinct_estimate(F.col("user_id"), lg_k).alias("users_est"))
 
 
-def approx_listeners_per_song(songplays: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct listeners of every song in the fact table."""
+def approx_listeners_per_song(songplays: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct listeners of every song in the fact table (about 1.6% at lg_k=12)."""
     sp = songplays.where(F.col("song_id").isNotNull())
-    return sp.groupBy("song_id").agg(
-        F.approx_count_distinct(listener_key("user_id"), rsd).cast("double").alias("listeners_est")
-    )
+    return sp.groupBy("song_id").agg(distinct_estimate(listener_key("user_id"), lg_k).alias("listeners_est"))
 
 
 def approx_session_length_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
