@@ -3,9 +3,7 @@ evaluation in the built-in paths, and joins are not forced to broadcast."""
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 
 from beatstar import runs
 from beatstar.sources import feeds
@@ -39,12 +37,8 @@ def test_no_python_evaluation_in_core_jobs(spark, small):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, fn.__name__
 
 
-def formatted(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def test_fact_runs_in_generated_code(spark, small):
-    assert "WholeStageCodegen" in formatted(runs.lake_songplays(spark, small))
+    df = runs.lake_songplays(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "*(" in final
