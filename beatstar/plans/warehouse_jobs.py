@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from beatstar import schemas
 from beatstar.operators import quality, staging, warehouse
+from beatstar.session import materialize
 from beatstar.sinks.warehouse_tables import Warehouse
 
 COUNTS_SCHEMA = T.StructType([
@@ -51,8 +52,14 @@ def stage_songs(wh: Warehouse, songs: DataFrame, quarantine_path: str | None = N
 
 
 def _load_checked(wh: Warehouse, table: str, rows: DataFrame, rejects_root: str, dimension: bool) -> None:
+    """Load the rows that satisfy the table's NOT NULL rules and write the others to rejects.
+
+    The query result is written once under the work folder and both outputs read
+    that copy, so the (possibly expensive) query runs a single time.
+    """
+    rows = materialize(rows, f"{rejects_root.rstrip('/')}/_result/{table}")
     ok, bad = quality.split_not_null(rows, table)
-    bad.write.mode("overwrite").parquet(f"{rejects_root.rstrip('/')}/{table}")
+    bad.write.mode("error").parquet(f"{rejects_root.rstrip('/')}/{table}")
     if dimension:
         wh.load_dimension(table, ok, "truncate")
     else:

@@ -98,3 +98,12 @@ def test_transitions_stay_within_sessions(spark):
     sp = sp.withColumn("start_time", F.to_timestamp("start_time"))
     edges = {(r["src"], r["dst"]): r["w"] for r in graph.transition_edges(sp).collect()}
     assert edges == {("A", "B"): 1.0, ("B", "A"): 1.0}
+
+
+def test_similar_songs_split_listeners_path(spark, small):
+    from beatstar.operators import lake, similarity
+    from tests.conftest import assert_same_rows
+
+    sp = runs.lake_songplays(spark, small)
+    df = similarity.similar_songs(sp, entries_per_cell=500)
+    assert_same_rows(df, small, similarity.similar_songs_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL))
