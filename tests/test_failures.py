@@ -110,3 +110,13 @@ def test_null_check_fewer_also_fails(spark):
     assert row["actual"] == 0 and row["passed"] is False
     empty = quality.check_null_count(df.where(F.lit(False)), "songplays", "user_id", 0).first()
     assert empty["actual"] == 0 and empty["passed"] is True
+
+
+def test_sql_over_registered_tables(spark, small):
+    from beatstar.operators import lake
+    from beatstar.sources.tables import sql_over_tables
+    from tests.conftest import assert_same_rows
+
+    df = sql_over_tables(spark, small, "SELECT song_id, title, artist_id, year, duration FROM "
+                         "(SELECT DISTINCT * EXCEPT (file_path) FROM song_feed)")
+    assert_same_rows(df, small, lake.LAKE_SONGS_SQL)
