@@ -101,8 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     if n == 0:
         return nodes.select(F.col("node").alias("artist_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -110,9 +110,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
                .select("node", "dangling", "rank",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("new_rank")))
         new = _cut(new)
-        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        # one pass gives both the largest change and the next iteration's dangling mass
+        stats = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("new_rank"))).alias("dangling")).first()
         ranks = new.select("node", "dangling", F.col("new_rank").alias("rank"))
-        if delta is None or delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select(F.col("node").alias("artist_id"), "rank")
 
