@@ -454,3 +454,43 @@ SELECT CAST(rank AS INTEGER) AS rank, artist_id, listeners, plays FROM r WHERE r
 
 TOP_SONGS_MONTHLY_SQL = TOP_SONGS_MONTHLY_SQL.replace("{songplays}", LAKE_SONGPLAYS_WITHOUT_ID_SQL)
 TOP_ARTISTS_BY_LISTENERS_SQL = TOP_ARTISTS_BY_LISTENERS_SQL.replace("{songplays}", LAKE_SONGPLAYS_WITHOUT_ID_SQL)
+
+
+# --- retention ---------------------------------------------------------------------
+
+RETENTION_WEEKS = (1, 2, 4, 8)
+
+
+def user_retention_cohorts(log: DataFrame, weeks=RETENTION_WEEKS) -> DataFrame:
+    """Weekly cohorts by first play: cohort size and the share still playing n weeks later.
+
+    Weeks start on Monday (UTC).  Plays are reduced to one row per (user, week)
+    before the cohort join, so a very active user adds a row per active week only.
+    """
+    plays = user_events(log).where(is_play())
+    day = utc_date("ts")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    active = plays.select("user_id", monday.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    rel = active.join(first, "user_id").withColumn(
+        "_n", (F.datediff("week", "cohort_week") / 7).cast("int"))
+    out = rel.groupBy("cohort_week").agg(
+        F.count_distinct("user_id").alias("users"),
+        *[F.count_if(F.col("_n") == n).alias(f"_w{n}") for n in weeks],
+    )
+    return out.select("cohort_week", "users", *[(F.col(f"_w{n}") / F.col("users")).alias(f"week_{n}") for n in weeks])
+
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+           FROM {USER_EVENTS_SQL} WHERE page = 'NextSong'),
+     f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+     r AS (SELECT f.cohort_week, a.user_id, CAST(date_diff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS n
+           FROM a JOIN f USING (user_id))
+SELECT cohort_week, count(DISTINCT user_id) AS users,
+       (count(*) FILTER (WHERE n = 1))::DOUBLE / count(DISTINCT user_id) AS week_1,
+       (count(*) FILTER (WHERE n = 2))::DOUBLE / count(DISTINCT user_id) AS week_2,
+       (count(*) FILTER (WHERE n = 4))::DOUBLE / count(DISTINCT user_id) AS week_4,
+       (count(*) FILTER (WHERE n = 8))::DOUBLE / count(DISTINCT user_id) AS week_8
+FROM r GROUP BY cohort_week
+"""

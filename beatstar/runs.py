@@ -482,3 +482,8 @@ def upgrade_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unheard catalog songs per listener from implicit play feedback."""
     return models.song_recommendations(lake_songplays(spark, tables_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly first-play cohorts and the share of each still playing 1, 2, 4 and 8 weeks later."""
+    return listening.user_retention_cohorts(listen_log(spark, tables_dir))

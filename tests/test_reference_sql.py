@@ -62,6 +62,7 @@ CASES = {
     "file_quality_report": (runs.file_quality_report, monitoring.FILE_QUALITY_SQL),
     "check_null_count": (runs.check_null_count, warehouse.CHECK_NULL_COUNT_SQL),
     "check_constraints": (runs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "user_retention_cohorts": (runs.user_retention_cohorts, listening.USER_RETENTION_COHORTS_SQL),
     "similar_songs": (runs.similar_songs, similarity.similar_songs_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
 }
 
