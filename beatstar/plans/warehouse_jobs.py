@@ -10,6 +10,7 @@ same tables.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -34,7 +35,7 @@ def _stage(wh: Warehouse, table: str, classified: DataFrame, staged: DataFrame,
     try:
         wh.replace(table, staged)
         if quarantine_path:
-            staging.quarantined(classified).write.mode("overwrite").parquet(quarantine_path)
+            staging.quarantined(classified).write.mode("error").parquet(quarantine_path)
     finally:
         classified.unpersist()
 
@@ -82,16 +83,22 @@ def table_counts(wh: Warehouse) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, song_feed: DataFrame, listen_log: DataFrame, wh: Warehouse,
-                      work_root: str) -> DataFrame:
-    """Rebuild the whole warehouse; returns rows stored per table and fails if the check fails."""
+                      work_root: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the whole warehouse; returns rows stored per table and fails if the check fails.
+
+    Quarantined staging rows, NOT NULL rejects and the check result of a run are
+    written under ``work_root/run-<run_id>`` (a fresh id by default), so reruns
+    never overwrite an earlier run's side outputs.
+    """
+    run_root = f"{work_root.rstrip('/')}/run-{run_id or uuid.uuid4().hex[:12]}"
     wh.create_tables()
-    stage_events(wh, listen_log, f"{work_root}/quarantine/staging_events")
-    stage_songs(wh, song_feed, f"{work_root}/quarantine/staging_songs")
-    load_star(wh, f"{work_root}/rejects")
+    stage_events(wh, listen_log, f"{run_root}/quarantine/staging_events")
+    stage_songs(wh, song_feed, f"{run_root}/quarantine/staging_songs")
+    load_star(wh, f"{run_root}/rejects")
     counts = table_counts(wh)
     check = quality.check_null_count(wh.table("songplays"), "songplays", "user_id", 0)
-    check.write.mode("overwrite").parquet(f"{work_root}/checks")
-    passed = [r["passed"] for r in spark.read.parquet(f"{work_root}/checks").collect()]
+    check.write.mode("error").parquet(f"{run_root}/checks")
+    passed = [r["passed"] for r in spark.read.parquet(f"{run_root}/checks").collect()]
     if not all(passed):
         raise quality.QualityCheckFailed([("songplays", "user_id")])
     return counts

@@ -50,3 +50,14 @@ def test_rematch_updates_only_unmatched_rows(spark, odd):
         .transform(lambda p: warehouse.songplays_rows(p.drop("song_id", "artist_id"), runs.staged_songs(spark, odd)))
         .count())
     assert set(after_rows) <= set(multiset(full))
+
+
+def test_refresh_twice_stores_identical_tables(spark, small):
+    wh = Warehouse(spark, "refresh_t", new_work_dir(spark, "refresh") + "/db")
+    root = new_work_dir(spark, "refresh-work")
+    songs, log = runs.song_feed(spark, small), runs.listen_log(spark, small)
+    first = {r[0]: r[1] for r in warehouse_jobs.warehouse_refresh(spark, songs, log, wh, root).collect()}
+    tables = {t: multiset(wh.table(t)) for t in first}
+    second = {r[0]: r[1] for r in warehouse_jobs.warehouse_refresh(spark, songs, log, wh, root).collect()}
+    assert first == second
+    assert all(multiset(wh.table(t)) == tables[t] for t in first)
