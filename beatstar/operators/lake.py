@@ -151,7 +151,7 @@ SELECT make_timestamp(ts * 1000) AS start_time,
        CAST(dayofweek(make_timestamp(ts * 1000)) + 1 AS INTEGER) AS weekday
 FROM {_DISTINCT_PLAYS_SQL}
 """
-# songplay_id is open (only unique), so the reference leaves it out.
+# songplay_id values are only required to be unique, so this SQL leaves them out.
 LAKE_SONGPLAYS_WITHOUT_ID_SQL = f"""
 SELECT make_timestamp(p.ts * 1000) AS start_time, p.userId AS user_id, p.level, c.song_id, c.artist_id,
        p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
