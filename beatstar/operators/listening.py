@@ -275,27 +275,25 @@ def churned_users(log: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(log: DataFrame) -> DataFrame:
-    """Users who viewed the upgrade page, then submitted an upgrade, then played on paid."""
+    """Users who viewed the upgrade page, then submitted an upgrade, then played on paid.
+
+    Only per-user aggregates (first view, last paid play) and the few submission
+    events are joined, so a user with a huge history adds one row, not its events.
+    """
     ev = user_events(log).select("user_id", "ts", "page", "level")
     viewed = ev.where(F.col("page") == UPGRADE_PAGE).groupBy("user_id").agg(F.min("ts").alias("_viewed"))
-    rel = ev.where((F.col("page") == SUBMIT_UPGRADE_PAGE) | (is_play() & (F.col("level") == PAID)))
-    per_user = viewed.join(rel, "user_id", "left").groupBy("user_id").agg(
-        F.min(F.when((F.col("page") == SUBMIT_UPGRADE_PAGE) & (F.col("ts") >= F.col("_viewed")), F.col("ts")))
-        .alias("_submitted"),
-        F.max(F.when(is_play() & (F.col("level") == PAID), F.col("ts"))).alias("_last_paid_play"),
-    )
-    counts = per_user.agg(
-        F.count(F.lit(1)).alias("viewed"),
-        F.count("_submitted").alias("submitted"),
-        F.count_if(F.col("_last_paid_play") > F.col("_submitted")).alias("paid_play"),
-    )
-    return counts.select(
-        F.explode(F.array(
-            F.struct(F.lit("viewed").alias("step"), F.col("viewed").alias("users")),
-            F.struct(F.lit("submitted").alias("step"), F.col("submitted").alias("users")),
-            F.struct(F.lit("paid_play").alias("step"), F.col("paid_play").alias("users")),
-        )).alias("s")
-    ).select("s.step", F.col("s.users").cast("long").alias("users"))
+    submits = ev.where(F.col("page") == SUBMIT_UPGRADE_PAGE).select("user_id", F.col("ts").alias("_submit_ts"))
+    last_paid = ev.where(is_play() & (F.col("level") == PAID)).groupBy("user_id").agg(
+        F.max("ts").alias("_last_paid_play"))
+    submitted = (viewed.join(submits, "user_id")
+                 .where(F.col("_submit_ts") >= F.col("_viewed"))
+                 .groupBy("user_id").agg(F.min("_submit_ts").alias("_submitted")))
+    paid = submitted.join(last_paid, "user_id").where(F.col("_last_paid_play") > F.col("_submitted"))
+    steps = [("viewed", viewed), ("submitted", submitted), ("paid_play", paid)]
+    counts = [df.agg(F.count(F.lit(1)).alias("users")).select(F.lit(step).alias("step"), "users")
+              for step, df in steps]
+    out = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return out.select("step", F.col("users").cast("long").alias("users"))
 
 
 # --- rankings over the fact table --------------------------------------------
