@@ -18,7 +18,7 @@ from beatstar.functions.keys import user_id_long
 USER_COLUMNS = ["first_name", "last_name", "gender", "level", "location"]
 
 
-def user_rows(log: DataFrame) -> DataFrame:
+def user_rows(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Events with a ts and an integer user id, as candidate user rows with their order key."""
     ev = log.where(F.col("ts").isNotNull()).withColumn("user_id", user_id_long("userId"))
     return ev.where(F.col("user_id").isNotNull()).select(
@@ -30,6 +30,7 @@ def user_rows(log: DataFrame) -> DataFrame:
         "location",
         F.col("ts").alias("_ts"),
         F.col("itemInSession").alias("_item"),
+        *keep,
     )
 
 
@@ -37,19 +38,28 @@ def _order_key():
     return F.struct("_ts", "_item", (F.col("level") == "paid").alias("_paid"))
 
 
-def latest_per_user(rows: DataFrame) -> DataFrame:
-    """One row per user: the candidate with the largest order key."""
+def latest_per_user(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per user (and ``keys``): the candidate with the largest order key."""
     payload = F.struct(*USER_COLUMNS, "_ts", "_item")
-    best = rows.groupBy("user_id").agg(F.max_by(payload, _order_key()).alias("_b"))
-    return best.select("user_id", *[F.col(f"_b.{c}").alias(c) for c in USER_COLUMNS + ["_ts", "_item"]])
+    best = rows.groupBy(*keys, "user_id").agg(F.max_by(payload, _order_key()).alias("_b"))
+    return best.select(*keys, "user_id", *[F.col(f"_b.{c}").alias(c) for c in USER_COLUMNS + ["_ts", "_item"]])
 
 
 def merge_users(state: DataFrame | None, day_log: DataFrame) -> DataFrame:
     """Upsert a day's users into the stored state (state rows keep ``_ts`` and ``_item``)."""
-    new = latest_per_user(user_rows(day_log))
+    return merge_latest(state, latest_per_user(user_rows(day_log)))
+
+
+def merge_latest(state: DataFrame | None, day_users: DataFrame) -> DataFrame:
+    """Upsert already-reduced day rows (one per user) into the stored state."""
     if state is None:
-        return new
-    return latest_per_user(state.unionByName(new))
+        return day_users
+    return latest_per_user(state.unionByName(day_users))
+
+
+def latest_per_user_and_file(log: DataFrame) -> DataFrame:
+    """Each daily file's latest row per user, for all files in one grouped pass."""
+    return latest_per_user(user_rows(log, keep=("file_path",)), keys=("file_path",))
 
 
 def users_table(state: DataFrame) -> DataFrame:

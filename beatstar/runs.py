@@ -442,10 +442,13 @@ def users_latest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each daily file's users into the users table in date order; returns the table."""
     root = new_work_dir(spark, "users-merge")
     log = listen_log(spark, tables_dir)
+    # every daily file reduced to its latest row per user in one pass, stored once
+    per_file = materialize(dimensions.latest_per_user_and_file(log), f"{root}/per-file")
     state = None
     days = warehouse_jobs.log_days(log)
     for i, day in enumerate(days):
-        state = dimensions.merge_users(state, log.where(F.col("file_path") == warehouse_jobs.day_file(day)))
+        day_users = per_file.where(F.col("file_path") == warehouse_jobs.day_file(day)).drop("file_path")
+        state = dimensions.merge_latest(state, day_users)
         # store the table weekly (and at the end), which also bounds the plan's lineage
         if i % 7 == 6 or i == len(days) - 1:
             state = materialize(state, f"{root}/v{i}")
