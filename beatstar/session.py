@@ -22,19 +22,24 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, setting a temporary one only for local sessions."""
+    """The shared checkpoint folder, setting a temporary one only for local sessions.
+
+    ``spark.checkpoint.dir`` is read from the session; when the context already has a
+    checkpoint folder (set with ``setCheckpointDir``) that one is used.  Only a local
+    session with neither gets a fresh temporary folder.
+    """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or current
     if root:
-        if sc.getCheckpointDir() is None:
+        if current is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="beatstar-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
