@@ -32,13 +32,12 @@ def read_listen_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LISTEN_LOG).parquet(path)
 
 
-def _relative_file_path(root: str) -> F.Column:
-    # _metadata.file_path is a full URI; keep the part below the input root so that
-    # the value reads like 'log_data/2018/11/2018-11-01-events.json'.
-    root = root.rstrip("/")
+def _relative_file_path(glob: str) -> F.Column:
+    # _metadata.file_path is a full URI; keep the part from the feed folder on
+    # ('song_data/...' or 'log_data/...'), the folder the glob starts with.
+    folder = glob.split("/")[0] + "/"
     full = F.col("_metadata.file_path")
-    marker = root.split("/")[-1] + "/"
-    return F.when(F.instr(full, marker) > 0, F.substring_index(full, marker, -1)).otherwise(full)
+    return F.concat(F.lit(folder), F.substring_index(full, "/" + folder, -1))
 
 
 def read_json_feed(spark: SparkSession, root: str, glob: str, schema) -> DataFrame:
@@ -51,7 +50,7 @@ def read_json_feed(spark: SparkSession, root: str, glob: str, schema) -> DataFra
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .json(f"{root.rstrip('/')}/{glob}")
-        .withColumn("file_path", _relative_file_path(root))
+        .withColumn("file_path", _relative_file_path(glob))
     )
 
 

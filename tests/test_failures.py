@@ -120,3 +120,20 @@ def test_sql_over_registered_tables(spark, small):
     df = sql_over_tables(spark, small, "SELECT song_id, title, artist_id, year, duration FROM "
                          "(SELECT DISTINCT * EXCEPT (file_path) FROM song_feed)")
     assert_same_rows(df, small, lake.LAKE_SONGS_SQL)
+
+
+def test_json_feeds_keep_paths_below_any_root(spark, tmp_path):
+    from beatstar.sources import feeds
+
+    # made-up feeds under a root whose name also ends a feed folder name
+    root = tmp_path / "data"
+    song = root / "song_data" / "A" / "B" / "C"
+    song.mkdir(parents=True)
+    (song / "TR1.json").write_text('{"song_id": "S1", "title": "T", "duration": 1.5, "year": 2001}\n')
+    day = root / "log_data" / "2018" / "11"
+    day.mkdir(parents=True)
+    (day / "2018-11-01-events.json").write_text('{"userId": "1", "ts": 5, "page": "NextSong"}\n\n')
+    songs = feeds.read_song_json(spark, str(root)).collect()
+    assert [(r["song_id"], r["file_path"]) for r in songs] == [("S1", "song_data/A/B/C/TR1.json")]
+    log = feeds.read_log_json(spark, str(root)).where("ts IS NOT NULL").collect()
+    assert [(r["userId"], r["file_path"]) for r in log] == [("1", "log_data/2018/11/2018-11-01-events.json")]
