@@ -52,4 +52,4 @@ def md5_play_key(session_id, ts_ms) -> Column:
 def whole_number(c) -> Column:
     """Truncate a double toward zero to a decimal(18,0); a plain decimal cast would round."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNull() | F.isnan(c), F.lit(None)).otherwise(c.try_cast("long")).cast("decimal(18,0)")
+    return F.when(c.isNull() | F.isnan(c), F.lit(None)).otherwise(c.try_cast("long")).try_cast("decimal(18,0)")

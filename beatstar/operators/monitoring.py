@@ -14,7 +14,7 @@ from beatstar.operators.staging import BAD_USER_SQL, bad_user_id, event_reason,
 
 def file_date(c: str = "file_path"):
     """The YYYY-MM-DD date in a daily log file's name."""
-    return F.to_date(F.regexp_extract(F.col(c), r"(\d{4}-\d{2}-\d{2})-events", 1))
+    return F.try_to_date(F.regexp_extract(F.col(c), r"(\d{4}-\d{2}-\d{2})-events", 1))
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:

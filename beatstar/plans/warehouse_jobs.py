@@ -122,7 +122,7 @@ def day_file(day) -> str:
 
 
 def _file_date():
-    return F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
+    return F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
 
 
 def day_fact_rows(log_rows: DataFrame, staging_songs: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def daily_fact(wh: Warehouse) -> DataFrame:
 
 def log_days(listen_log: DataFrame) -> list:
     """The dates of the daily log files present (one per file: metadata, not data)."""
-    d = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
+    d = F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})-events\.json$", 1))
     return [r[0] for r in listen_log.select(d.alias("d")).where(F.col("d").isNotNull()).distinct()
             .orderBy("d").collect()]
 
