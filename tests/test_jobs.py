@@ -61,3 +61,36 @@ def test_refresh_twice_stores_identical_tables(spark, small):
     second = {r[0]: r[1] for r in warehouse_jobs.warehouse_refresh(spark, songs, log, wh, root).collect()}
     assert first == second
     assert all(multiset(wh.table(t)) == tables[t] for t in first)
+
+
+def test_check_suite_on_configured_rules(spark, small):
+    import os
+
+    from beatstar.operators import quality
+
+    wh = Warehouse(spark, "suite_t", new_work_dir(spark, "suite") + "/db")
+    root = new_work_dir(spark, "suite-work")
+    warehouse_jobs.warehouse_refresh(spark, runs.song_feed(spark, small), runs.listen_log(spark, small), wh, root)
+    rules = spark.read.parquet(os.path.join(small, "quality_rules.parquet"))
+    tables = {t: wh.table(t) for t in ("staging_events", "staging_songs", "songplays", "users", "songs",
+                                       "artists", "time")}
+    expected = {}
+    for r in rules.collect():
+        table = tables.get((r["table_name"] or "").lower())
+        columns = {c.lower(): c for c in table.columns} if table is not None else {}
+        if r["check_type"] != "null":
+            expected[r["rule_id"]] = ("unknown_type", None)
+        elif table is None or r["column_name"] is None or r["column_name"].lower() not in columns:
+            expected[r["rule_id"]] = ("error", None)
+        else:
+            nulls = sum(1 for row in table.select(columns[r["column_name"].lower()]).collect() if row[0] is None)
+            expected[r["rule_id"]] = ("pass" if nulls == r["expected_results"] else "fail", nulls)
+    report_path = new_work_dir(spark, "suite-report")
+    try:
+        quality.check_suite(spark, rules, tables, report_path)
+        raised = False
+    except quality.QualityCheckFailed:
+        raised = True
+    got = {r["rule_id"]: (r["outcome"], r["actual"]) for r in spark.read.parquet(report_path).collect()}
+    assert got == expected
+    assert raised == any(o != "pass" for o, _ in expected.values())
