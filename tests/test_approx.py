@@ -6,10 +6,16 @@ import math
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from beatstar import runs
 from beatstar.functions.keys import listener_key
+from tests.conftest import data_dir
+
+FOLDERS = pytest.mark.parametrize("medium", [data_dir("sf0.01"), data_dir("odd")], ids=["sf0.01", "odd"])
 
 
+@FOLDERS
 def test_daily_uniques_within_5_percent(spark, medium):
     exact = {r["day"]: r["active_users"] for r in runs.daily_active_users(spark, medium).collect()}
     est = {r["day"]: r["users_est"] for r in runs.approx_daily_uniques(spark, medium).collect()}
@@ -17,6 +23,7 @@ def test_daily_uniques_within_5_percent(spark, medium):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+@FOLDERS
 def test_listeners_per_song_within_10_percent(spark, medium):
     sp = runs.lake_songplays(spark, medium).where(F.col("song_id").isNotNull())
     exact = {r["song_id"]: r["n"] for r in sp.groupBy("song_id").agg(
@@ -26,6 +33,7 @@ def test_listeners_per_song_within_10_percent(spark, medium):
     assert all(abs(est[s] - exact[s]) <= 0.1 * exact[s] for s in exact)
 
 
+@FOLDERS
 def test_session_quantile_ranks(spark, medium):
     from beatstar.operators import listening
 
@@ -43,6 +51,7 @@ def test_session_quantile_ranks(spark, medium):
         assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
+@FOLDERS
 def test_heavy_hitters(spark, medium):
     sp = runs.lake_songplays(spark, medium).where(F.col("song_id").isNotNull())
     n = sp.count()
