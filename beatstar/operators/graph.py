@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatstar.functions.keys import strip_blanks
+from beatstar.operators.components import connected_components
 from beatstar.session import checkpoint_root
 
 
@@ -39,33 +40,16 @@ def artist_links(songs: DataFrame) -> DataFrame:
     return by_name.unionByName(by_song).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Smallest node id of each node's component in a node-key membership graph.
-
-    Min-label propagation: each key takes the smallest label of its members, each
-    node the smallest label of its keys, until no label changes.  Both steps are
-    grouped aggregates (partial aggregation bounds a key with many members).
-    """
-    labels = nodes.select("artist_id", F.col("artist_id").alias("label"))
-    for _ in range(max_iterations):
-        key_label = links.join(labels, "artist_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        offered = links.join(key_label, "key").groupBy("artist_id").agg(F.min("klabel").alias("offer"))
-        new = (labels.join(offered, "artist_id", "left")
-               .select("artist_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed")))
-        new = _cut(new)
-        labels = new.drop("_changed")
-        if new.where("_changed").isEmpty():
-            break
-    return labels
-
-
-def artist_clusters(songs: DataFrame) -> DataFrame:
+def artist_clusters(songs: DataFrame, max_rounds: int = 100) -> DataFrame:
     """artist_id, cluster_id (smallest id of its component), cluster_size."""
     nodes = songs.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
-    labels = connected_components(nodes, artist_links(songs).where(F.col("artist_id").isNotNull()))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("artist_id", F.col("label").alias("cluster_id"), "cluster_size")
+    links = artist_links(songs).where(F.col("artist_id").isNotNull())
+    first = links.groupBy("key").agg(F.min("artist_id").alias("first"))
+    linked = connected_components(links.join(first, "key").select("artist_id", "first"), max_rounds)
+    labels = nodes.join(linked.withColumnRenamed("node", "artist_id"), "artist_id", "left").select(
+        "artist_id", F.coalesce("component", "artist_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("artist_id", "cluster_id", "cluster_size")
 
 
 # --- artist transition rank ---------------------------------------------------------
@@ -87,7 +71,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     """Stationary PageRank of a weighted directed graph (ranks sum to 1).
 
     rank(a) = (1-d)/n + d * (sum over b->a of rank(b) w(b,a)/out(b) + dangling/n),
-    iterated from the uniform vector until the largest change is below ``tol``.
+    iterated from the uniform vector until the largest change is below ``tol``; raises
+    if that is not reached within ``max_iterations``.
     """
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
@@ -116,8 +101,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         ranks = new.select("node", "dangling", F.col("new_rank").alias("rank"))
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return ranks.select(F.col("node").alias("artist_id"), "rank")
+            return ranks.select(F.col("node").alias("artist_id"), "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:.1e} after {max_iterations} iterations")
 
 
 def artist_transition_rank(songplays: DataFrame) -> DataFrame:

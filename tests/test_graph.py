@@ -107,3 +107,19 @@ def test_similar_songs_split_listeners_path(spark, small):
     sp = runs.lake_songplays(spark, small)
     df = similarity.similar_songs(sp, entries_per_cell=500)
     assert_same_rows(df, small, similarity.similar_songs_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL))
+
+
+def test_long_chain_is_one_cluster(spark):
+    # made-up artists: each shares a name with the next, 5,000 in a row
+    ids = spark.range(5_000).select(F.format_string("A%05d", "id").alias("artist_id"), "id")
+    songs = ids.select("artist_id", F.explode(F.array(F.col("id").cast("string"), (F.col("id") + 1).cast("string"))).alias("artist_name"),
+                       F.lit(None).cast("string").alias("title"), F.lit(None).cast("double").alias("duration"))
+    assert graph.artist_clusters(songs).select("cluster_id", "cluster_size").distinct().collect() == [("A00000", 5_000)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.artist_clusters(songs, max_rounds=2)
+
+
+def test_unfinished_ranks_raise(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.pagerank(edges, max_iterations=2)
