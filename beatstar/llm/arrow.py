@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 
 CHUNK_CHARS = 1 << 20
+CACHE_WORDS = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,3 +36,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chars: int = CHUNK_CHARS) ->
             size += len(text)
         if start < len(texts):
             yield batch.column(0).slice(start), texts[start:]
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, kept while they fit."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    """The worker's own cache."""
+    return WordHashes()

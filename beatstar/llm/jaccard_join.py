@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from beatstar.llm.arrow import text_chunks
+from beatstar.llm.arrow import text_chunks, word_hashes
 from beatstar.operators.components import connected_components
 from beatstar.session import materialize, new_work_dir
 
 SHINGLE = 5
 CELL_SHINGLES = 1 << 20
-CACHE_WORDS = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,21 +41,6 @@ def choose_bands(threshold: float, recall: float, hashes: int = 160) -> tuple[in
     return best
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept while they fit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles and the number in each text.
 
@@ -70,7 +53,7 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if padded.any():
         filler = [b""] * SHINGLE
         words = [w + filler[len(w) :] if 0 < len(w) < SHINGLE else w for w in words]
-    one = np.fromiter(map(_word_hashes().__getitem__, chain.from_iterable(words)), np.uint64, padded.sum())
+    one = np.fromiter(map(word_hashes().__getitem__, chain.from_iterable(words)), np.uint64, padded.sum())
     if not len(one):
         return one, padded
     runs = one[: len(one) - SHINGLE + 1].copy()

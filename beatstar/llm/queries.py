@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatstar.llm import bpe_codec, decontaminate, jaccard_join, line_frequency, secret_scan, token_counts
+from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, secret_scan, token_counts
 from beatstar.llm.arrow import tokenizer_file
 
 
@@ -62,3 +62,17 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     by_rule = F.filter("spans", lambda s: s.kind != "format")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a word model trained on nine tenths."""
+    docs = documents(spark, tables_dir)
+    model = kneser_ney.train(docs.where(~kneser_ney.held_out()))
+    scores = kneser_ney.score(docs, model)
+    return scores.select("doc_id", kneser_ney.held_out().alias("held_out"), *scores.columns[1:])
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed sequences of 4,096 byte-level token ids."""
+    ranks = bpe_codec.share_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return packing.pack(documents(spark, tables_dir), ranks, end_id=50_256)
