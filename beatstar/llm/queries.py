@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, secret_scan, token_counts
+from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, repeated_bytes, secret_scan, token_counts
 from beatstar.llm.arrow import tokenizer_file
 
 
@@ -76,3 +76,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed sequences of 4,096 byte-level token ids."""
     ranks = bpe_codec.share_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return packing.pack(documents(spark, tables_dir), ranks, end_id=50_256)
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings seen earlier."""
+    return repeated_bytes.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
