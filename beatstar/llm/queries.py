@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, repeated_bytes, secret_scan, token_counts
+from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, repeated_bytes, secret_scan, surrogates, token_counts
 from beatstar.llm.arrow import tokenizer_file
 
 
@@ -87,3 +87,9 @@ def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: bytes = b"change me for every release") -> DataFrame:
+    """Every document with its personal data replaced, and what was replaced where."""
+    found = surrogates.replace_personal_data(documents(spark, tables_dir), key)
+    return found.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "entities", "text")
