@@ -36,7 +36,8 @@ OCCURS, LEADS, BEFORE, ONCE, TWICE, OFTEN = range(6)
 
 
 def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of each token, hash of the one before it, tokens per text).
+    """(hashes of all words with a start before each text, places of the tokens, tokens
+    per text); the token before another stands one place before it.
 
     A-Z are lowered, words are separated by ASCII white space, and each text ends with one
     end token.
@@ -44,10 +45,9 @@ def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = [[START, *text.encode("utf-8", "replace").lower().split(), END] for text in texts]
     sizes = np.array([len(w) for w in words], np.int64)
     hashes = np.fromiter(map(word_hashes().__getitem__, chain.from_iterable(words)), np.uint64, sizes.sum())
-    is_start = np.zeros(len(hashes), bool)
-    is_start[np.cumsum(sizes) - sizes] = True
-    token = np.flatnonzero(~is_start)
-    return hashes[token], hashes[token - 1], sizes - 1
+    is_token = np.ones(len(hashes), bool)
+    is_token[np.cumsum(sizes) - sizes] = False
+    return hashes, np.flatnonzero(is_token), sizes - 1
 
 
 def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -166,19 +166,19 @@ class Model:
     word_types: int  # different pairs
     word_backoff: float  # weight of the uniform distribution under the word level
 
-    def probabilities(self, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def probabilities(self, words: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(probability of each token after the one before it, its count in training)."""
-        different, place = np.unique(np.concatenate([token, before]), return_inverse=True)
-        rows = self.words.values(different)
-        own, context = rows[place[: len(token)]], rows[place[len(token) :]]
-        seen = own[:, BEFORE]
+        different, place = np.unique(words, return_inverse=True)
+        known = self.words.values(different)
+        seen = known[:, BEFORE]
         taken = self.word_discounts[np.minimum(seen, 3).astype(np.int64)]
-        low = (seen - taken) / max(1, self.word_types) + self.word_backoff / (self.vocabulary + 1)
-        count = self.pairs.values(pair_hashes(before, token))[:, 0]
+        low = ((seen - taken) / max(1, self.word_types) + self.word_backoff / (self.vocabulary + 1))[place[token]]
+        uses = known[:, LEADS]
+        spread = np.where(uses > 0, known[:, [ONCE, TWICE, OFTEN]] @ self.pair_discounts[1:] / np.maximum(uses, 1), 1)
+        count = self.pairs.values(pair_hashes(words[token - 1], words[token]))[:, 0]
         kept = count - self.pair_discounts[np.minimum(count, 3).astype(np.int64)]
-        spread = context[:, [ONCE, TWICE, OFTEN]] @ self.pair_discounts[1:]
-        uses = context[:, LEADS]
-        return np.where(uses > 0, (kept + spread * low) / np.maximum(uses, 1), low), own[:, OCCURS]
+        context = place[token - 1]
+        return kept / np.maximum(uses, 1)[context] + spread[context] * low, known[:, OCCURS][place[token]]
 
 
 def train(docs: DataFrame, text_col: str = "text", shards: int | None = None) -> Model:
@@ -195,19 +195,19 @@ def train(docs: DataFrame, text_col: str = "text", shards: int | None = None) ->
     texts = docs.select(F.lit(0).alias("id"), text_col)
 
     def count_pairs(chunk: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        token, before, _ = token_hashes(chunk)
-        return pair_hashes(before, token), np.ones((len(token), 1))
+        words, token, _ = token_hashes(chunk)
+        return pair_hashes(words[token - 1], words[token]), np.ones((len(token), 1))
 
     pairs, ((_, *pair_counts, _),) = store_sums(texts, count_pairs, 1, f"{place.path}/pairs", shards)
 
     def count_words(chunk: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        token, before, _ = token_hashes(chunk)
-        count = pairs.values(pair_hashes(before, token))[:, 0]
-        as_word, as_context = np.zeros((2, len(token), 6))
-        as_word[:, OCCURS] = as_context[:, LEADS] = 1
-        as_word[:, BEFORE] = 1 / count
-        as_context[np.arange(len(token)), np.minimum(count, 3).astype(np.int64) + ONCE - 1] = 1 / count
-        return np.concatenate([token, before]), np.concatenate([as_word, as_context])
+        words, token, _ = token_hashes(chunk)
+        count = pairs.values(pair_hashes(words[token - 1], words[token]))[:, 0]
+        different, at = np.unique(words, return_inverse=True)
+        word, context, share = at[token], at[token - 1], 1 / count
+        columns = [(word, None), (context, None), (word, share)]
+        columns += [(context[chosen], share[chosen]) for chosen in (count == 1, count == 2, count > 2)]
+        return different, np.stack([np.bincount(who, what, len(different)) for who, what in columns], axis=1).astype(np.float64)
 
     words, totals = store_sums(texts, count_words, 6, f"{place.path}/words", shards)
     occurs, befores = totals[OCCURS], totals[BEFORE]
@@ -224,8 +224,8 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_chunks(batches):
-            token, before, sizes = token_hashes(texts)
-            probability, count = model.probabilities(token, before)
+            words, token, sizes = token_hashes(texts)
+            probability, count = model.probabilities(words, token)
             starts = np.cumsum(sizes) - sizes
             base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1)))
             columns = [sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(sizes), model.tokens)]
