@@ -1,0 +1,66 @@
+"""Learned operators: the word model sums to one and beats single words; formats; surrogates."""
+
+from __future__ import annotations
+
+import random
+
+import numpy as np
+
+from beatstar.llm import kneser_ney, secret_scan, surrogates
+
+KEY = b"test key"
+
+
+def test_word_model(spark):
+    rng = random.Random(4)
+    follows = {w: rng.sample("abcdefghijklmnopqrst", 3) for w in "abcdefghijklmnopqrst"}
+
+    def text():
+        words = [rng.choice("abcdefghijklmnopqrst")]
+        while len(words) < 30:
+            words.append(rng.choice(follows[words[-1]]) if rng.random() < 0.9 else rng.choice("abcdefghijklmnopqrst"))
+        return " ".join(words)
+
+    train = spark.createDataFrame([(i, text(), 1) for i in range(300)] + [(300, None, 1), (301, "", 1)], "doc_id long, text string, score int")
+    model = kneser_ney.train(train, shards=3)
+    words = np.array([kneser_ney.word_hashes()[w.encode()] for w in [*"abcdefghijklmnopqrst", "unseen"]] + [kneser_ney.word_hashes()[kneser_ney.END]], np.uint64)
+    for before in words[:-1]:
+        pairs = np.stack([np.full(len(words), before), words], axis=1).ravel()
+        assert abs(model.probabilities(pairs, np.arange(1, len(pairs), 2))[0].sum() - 1) < 1e-9
+    held = spark.createDataFrame([(i, text()) for i in range(50)] + [(50, None)], "doc_id long, text string")
+    rows = kneser_ney.score(held, model).collect()
+    assert sum(r.score for r in rows) > 0.75 * sum(r.base_score for r in rows)
+    assert {r.n_tokens for r in rows} == {31, 1} and {r.train_tokens for r in rows} == {300 * 31 + 2}
+
+
+def test_learned_formats_find_what_rules_miss(spark):
+    # all credentials here are made up for the test
+    rng = random.Random(5)
+    code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    texts = [f"so then password={code(18)} was here" for _ in range(60)] + [f"AKIA{'ABCD2345' * 2} x", "password: ab", "secret: token: abcdef", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    formats = secret_scan.learn_formats(docs)
+    assert formats
+    bare = f"the value {code(9)}7a{code(7)} alone and anordinarylongword and 2024-01-01T00:00:00"
+    assert [k for _, _, k in secret_scan.secret_spans(bare, formats)] == ["format"]
+    spans = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan(docs, formats).collect()}
+    assert spans[0] == ["assign"] and spans[60] == ["access"] and spans[61] == spans[62] == spans[63] == spans[64] == []
+    assert secret_scan.redact(docs).where("doc_id = 0").first().text == "so then [secret] was here"
+    assert secret_scan.learn_formats(docs.limit(0)) == []
+
+
+def test_surrogates_are_distinct_consistent_and_alike(spark):
+    # invented persons and numbers
+    text = "Mrs. Anna Schmidt and John Miller: +1 (988) 555-2485, +1 988 555 2485, 42.144.35.254, anna.s@mail.example.com. Schmidt paid 4111 1111 1111 1111. Госпожа Иванова"
+    found = {text[a:b]: new for a, b, _, new in surrogates.entities(text, KEY)}
+    assert set(found) == {"Anna", "Schmidt", "John", "Miller", "+1 (988) 555-2485", "+1 988 555 2485", "42.144.35.254", "anna.s@mail.example.com", "4111 1111 1111 1111", "Иванова"}
+    digits = lambda s: "".join(c for c in s if c.isdigit())
+    assert digits(found["+1 (988) 555-2485"]) == digits(found["+1 988 555 2485"])
+    assert found["Anna"] in surrogates.GIVEN_NAMES["latin", "f"] and found["Иванова"].endswith("ова")
+    card = digits(found["4111 1111 1111 1111"])
+    assert card[-1] == str(-surrogates._luhn(card[:-1]) % 10)
+    assert found["anna.s@mail.example.com"].endswith(".com")
+    all_short = {surrogates.same_shape(KEY, "x", f"{a}{b}{n:02d}") for a in "bcdf" for b in "aeiou" for n in range(100)}
+    assert len(all_short) == 2_000
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(1, text), (2, None), (3, "plain text 2018-11-01 12:30")], "doc_id long, text string"), KEY).collect()
+    assert "Schmidt" not in rows[0].text and rows[1].text == "" and rows[2].text == "plain text 2018-11-01 12:30"
