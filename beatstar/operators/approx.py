@@ -28,7 +28,7 @@ def distinct_estimate(c, lg_k: int) -> F.Column:
 
 def approx_daily_uniques(log: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per UTC day (about 0.8% relative error at lg_k=14)."""
-    ev = user_events(log)
+    ev = user_events(log, keep_repeats=True)
     return ev.groupBy(utc_date("ts").alias("day")).agg(distinct_estimate(F.col("user_id"), lg_k).alias("users_est"))
 
 

@@ -36,9 +36,12 @@ def is_play() -> Column:
     return F.col("page") == F.lit(PLAY_PAGE)
 
 
-def user_events(log: DataFrame) -> DataFrame:
-    """Distinct events with a ts whose userId (stripped) is integer text, with ``user_id`` bigint."""
-    ev = distinct_events(log).where(F.col("ts").isNotNull())
+def user_events(log: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Distinct events with a ts whose userId (stripped) is integer text, with ``user_id`` bigint.
+
+    ``keep_repeats`` saves the shuffle of whole rows where repeats cannot change the result.
+    """
+    ev = (log if keep_repeats else distinct_events(log)).where(F.col("ts").isNotNull())
     return ev.withColumn("user_id", user_id_long("userId")).where(F.col("user_id").isNotNull())
 
 
@@ -280,7 +283,7 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
     Only per-user aggregates (first view, last paid play) and the few submission
     events are joined, so a user with a huge history adds one row, not its events.
     """
-    ev = user_events(log).select("user_id", "ts", "page", "level")
+    ev = user_events(log, keep_repeats=True).select("user_id", "ts", "page", "level")
     viewed = ev.where(F.col("page") == UPGRADE_PAGE).groupBy("user_id").agg(F.min("ts").alias("_viewed"))
     submits = ev.where(F.col("page") == SUBMIT_UPGRADE_PAGE).select("user_id", F.col("ts").alias("_submit_ts"))
     last_paid = ev.where(is_play() & (F.col("level") == PAID)).groupBy("user_id").agg(

@@ -18,6 +18,10 @@ from beatstar.functions.keys import strip_blanks, user_id_int, whole_number
 MAX_TEXT = 256
 REASON_BAD_USER = "bad_user_id"
 REASON_LONG_TEXT = "text_too_long"
+REASON_BAD_NUMBER = "bad_number"
+REASON_MALFORMED = "malformed_record"
+# Column in which the JSON readers keep a line that does not fit the feed's schema.
+MALFORMED = "_malformed"
 
 
 def _any(conds: list[Column]) -> Column:
@@ -35,12 +39,26 @@ def bad_user_id(col: str = "userId") -> Column:
     return F.col(col).isNotNull() & (s != "") & user_id_int(col).isNull()
 
 
+def bad_number(integers: list[str], decimals: list[str]) -> Column:
+    """True when a number is present but does not fit its warehouse type."""
+    lost = [F.col(c).isNotNull() & F.col(c).try_cast("int").isNull() for c in integers]
+    return _any(lost + [F.col(c).isNotNull() & whole_number(c).isNull() for c in decimals])
+
+
 def event_reason(text_columns=schemas.TEXT_LOG_COLUMNS) -> Column:
-    return F.when(bad_user_id(), F.lit(REASON_BAD_USER)).when(long_text(list(text_columns)), F.lit(REASON_LONG_TEXT))
+    numbers = bad_number(["itemInSession", "sessionId", "status"], ["length", "registration"])
+    return (F.when(bad_user_id(), F.lit(REASON_BAD_USER)).when(long_text(list(text_columns)), F.lit(REASON_LONG_TEXT))
+            .when(numbers, F.lit(REASON_BAD_NUMBER)))
 
 
 def song_reason(text_columns=schemas.TEXT_SONG_COLUMNS) -> Column:
-    return F.when(long_text(list(text_columns)), F.lit(REASON_LONG_TEXT))
+    numbers = bad_number(["num_songs", "year"], ["artist_latitude", "artist_longitude", "duration"])
+    return F.when(long_text(list(text_columns)), F.lit(REASON_LONG_TEXT)).when(numbers, F.lit(REASON_BAD_NUMBER))
+
+
+def _unless_malformed(rows: DataFrame, reason: Column) -> Column:
+    """Malformed lines first: their other columns say nothing."""
+    return F.when(F.col(MALFORMED).isNotNull(), F.lit(REASON_MALFORMED)).otherwise(reason) if MALFORMED in rows.columns else reason
 
 
 def staged_event_columns() -> list[Column]:
@@ -85,11 +103,11 @@ def staged_song_columns() -> list[Column]:
 
 def classify_events(log: DataFrame) -> DataFrame:
     """Raw log rows with a ``_reason`` column: NULL when the row can be staged."""
-    return log.withColumn("_reason", event_reason())
+    return log.withColumn("_reason", _unless_malformed(log, event_reason()))
 
 
 def classify_songs(songs: DataFrame) -> DataFrame:
-    return songs.withColumn("_reason", song_reason())
+    return songs.withColumn("_reason", _unless_malformed(songs, song_reason()))
 
 
 def staged_events(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from beatstar import schemas
 from beatstar.operators import quality, staging, warehouse
-from beatstar.session import materialize
+from beatstar.session import materialize, new_work_dir
 from beatstar.sinks.warehouse_tables import Warehouse
 
 COUNTS_SCHEMA = T.StructType([
@@ -168,13 +168,13 @@ def dynamic_partition_overwrite(spark: SparkSession):
 def load_days(wh: Warehouse, listen_log: DataFrame, days: list) -> None:
     """Backfill several days in one job: each listed day's partition is replaced by
     that day's rows (dynamic partition overwrite), other days are left as stored.
-    Days of the list that produce no rows are cleared with a single-day load."""
+    Listed days for which this run has no rows are cleared with a single-day load."""
     wh.spark.sql(daily_fact_sql(wh.database))
     rows = listen_log.where(F.col("file_path").isin([day_file(d) for d in days]))
-    fact = day_fact_rows(rows, wh.table("staging_songs"))
+    fact = materialize(day_fact_rows(rows, wh.table("staging_songs")), new_work_dir(wh.spark, "day-rows"))
     with dynamic_partition_overwrite(wh.spark):
         fact.write.insertInto(f"{wh.database}.{DAILY_FACT}", overwrite=True)
-    loaded = {r[0] for r in daily_fact(wh).select("load_date").distinct().collect()}
+    loaded = {r[0] for r in fact.select("load_date").distinct().collect()}
     for d in days:
         if d not in loaded:
             load_day(wh, listen_log, d)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from beatstar import schemas
 
@@ -40,28 +41,32 @@ def _relative_file_path(glob: str) -> F.Column:
     return F.concat(F.lit(folder), F.substring_index(full, "/" + folder, -1))
 
 
-def read_json_feed(spark: SparkSession, root: str, glob: str, schema) -> DataFrame:
+def read_json_feed(spark: SparkSession, root: str, glob: str, schema, malformed: str | None = None) -> DataFrame:
     """JSON Lines files under ``root`` matching ``glob``, read with ``schema``.
 
-    Malformed lines give rows of NULLs (Spark's permissive mode) rather than failing
-    the whole load; the staging rules decide what to do with them.
+    Lines that are cut off or hold a value of another type do not fail the load.  Name a
+    column ``malformed`` to receive their text (``staging.MALFORMED`` makes the staging
+    rules quarantine them); without it they are rows of NULLs.
     """
+    if malformed:
+        schema = StructType([*schema.fields, StructField(malformed, StringType())])
     return (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", malformed or "_corrupt_record")
         .json(f"{root.rstrip('/')}/{glob}")
         .withColumn("file_path", _relative_file_path(glob))
     )
 
 
-def read_song_json(spark: SparkSession, root: str, glob: str = SONG_GLOB) -> DataFrame:
+def read_song_json(spark: SparkSession, root: str, glob: str = SONG_GLOB, malformed: str | None = None) -> DataFrame:
     """Song catalog as JSON files, one object per song."""
-    return read_json_feed(spark, root, glob, schemas.SONG_RECORD)
+    return read_json_feed(spark, root, glob, schemas.SONG_RECORD, malformed)
 
 
-def read_log_json(spark: SparkSession, root: str, glob: str = LOG_GLOB) -> DataFrame:
+def read_log_json(spark: SparkSession, root: str, glob: str = LOG_GLOB, malformed: str | None = None) -> DataFrame:
     """Activity log as JSON Lines files under year/month folders."""
-    return read_json_feed(spark, root, glob, schemas.LOG_EVENT)
+    return read_json_feed(spark, root, glob, schemas.LOG_EVENT, malformed)
 
 
 def month_prefix(run_date) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from beatstar import schemas
 from beatstar.operators import lake, quality, staging, warehouse
-from beatstar.plans import lake_jobs
+from beatstar.plans import lake_jobs, warehouse_jobs
 from beatstar.session import new_work_dir
 from beatstar.sinks import datasets
 from beatstar.sinks.warehouse_tables import Warehouse
-from tests.rows import edge_log, edge_songs
+from beatstar.sources import feeds
+from tests.rows import edge_log, edge_songs, log_frame
 
 
 @pytest.fixture()
@@ -137,3 +139,36 @@ def test_json_feeds_keep_paths_below_any_root(spark, tmp_path):
     assert [(r["song_id"], r["file_path"]) for r in songs] == [("S1", "song_data/A/B/C/TR1.json")]
     log = feeds.read_log_json(spark, str(root)).where("ts IS NOT NULL").collect()
     assert [(r["userId"], r["file_path"]) for r in log] == [("1", "log_data/2018/11/2018-11-01-events.json")]
+
+
+def test_lines_that_do_not_convert_are_quarantined(spark, tmp_path):
+    # made-up log lines: one good, one cut off, one with text for a number, one too large
+    folder = tmp_path / "log_data" / "2018" / "11"
+    folder.mkdir(parents=True)
+    lines = ['{"page": "NextSong", "ts": 1541106106796, "userId": "1"}', '{"page": "NextSong", "ts": 15',
+             '{"page": "NextSong", "ts": "soon", "userId": "1"}', '{"page": "Home", "ts": 1541106106796, "sessionId": 3000000000}']
+    (folder / "2018-11-01-events.json").write_text("\n".join(lines))
+    log = feeds.read_log_json(spark, str(tmp_path), malformed=staging.MALFORMED).cache()
+    good, bad = staging.stage_events(log)
+    assert good.count() == 1
+    assert sorted(r.reason for r in bad.collect()) == ["bad_number", "malformed_record", "malformed_record"]
+
+
+def test_reloaded_days_without_plays_are_emptied(spark, wh):
+    day = lambda d: f"log_data/2018/11/2018-11-0{d}-events.json"
+    play = lambda d: dict(ts=1541030400000 + d * 86_400_000, song="x", artist="y", length=1.0, file_path=day(d))
+    days = [dt.date(2018, 11, d) for d in (1, 2, 3)]
+    warehouse_jobs.load_days(wh, log_frame(spark, [play(1), play(2), play(3)]), days)
+    warehouse_jobs.load_days(wh, log_frame(spark, [play(1), {**play(2), "page": "Home"}]), days[:2])
+    assert sorted(r.load_date for r in warehouse_jobs.daily_fact(wh).collect()) == [days[0], days[2]]
+
+
+def test_lake_jobs_report_what_they_wrote(spark, monkeypatch):
+    root = new_work_dir(spark, "lake")
+    written = {r.table_name: r.rows for r in lake_jobs.lake_etl(spark, edge_songs(spark), edge_log(spark), root).collect()}
+    assert written == {name: lake_jobs.read_lake_dataset(spark, root, name).count() for name in schemas.LAKE_DATASETS}
+    again = lake_jobs.lake_etl(spark, edge_songs(spark), edge_log(spark), root, mode="ignore").collect()
+    assert {r.rows for r in again} == {0}
+    broken = edge_songs(spark).withColumn("title", F.raise_error(F.lit("lost input")).cast("string"))
+    with pytest.raises(lake_jobs.DatasetNotWritten, match="songs"):
+        lake_jobs.lake_song_job(spark, broken, new_work_dir(spark, "lake"))
