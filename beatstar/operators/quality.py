@@ -23,6 +23,9 @@ from beatstar import schemas
 from beatstar.operators import warehouse
 
 NULL_CHECK = "null"
+ROW_COUNT_CHECK = "row_count"
+ROW_COUNT_REPORT_SCHEMA = ("rule_id bigint, table_name string, check_type string, column_name string, "
+                           "expected_results bigint, outcome string, actual bigint")
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("rule_id", T.LongType()),
@@ -111,6 +114,34 @@ def evaluate_rules(spark: SparkSession, rules: list[Rule], tables: dict[str, Dat
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def check_row_counts(spark: SparkSession, rules: DataFrame, tables: dict[str, DataFrame], report_path: str) -> DataFrame:
+    """Like ``check_suite``, with rules of type ``row_count`` evaluated as well.
+
+    Such a rule passes when its table holds exactly the expected number of rows.  The
+    report also carries each rule as configured.
+    """
+    configured = read_rules(rules)
+    by_name = {name.lower(): df for name, df in tables.items()}
+    counts = {}
+    results = {r.rule_id: (r.outcome, r.actual) for r in evaluate_rules(spark, configured, tables).collect()}
+    for rule in configured:
+        if rule.check_type != ROW_COUNT_CHECK:
+            continue
+        table = (rule.table_name or "").lower()
+        if table not in by_name:
+            results[rule.rule_id] = ("error", None)
+            continue
+        if table not in counts:
+            counts[table] = by_name[table].count()
+        results[rule.rule_id] = ("pass" if counts[table] == rule.expected_results else "fail", counts[table])
+    rows = [(r.rule_id, r.table_name, r.check_type, r.column_name, r.expected_results, *results[r.rule_id]) for r in configured]
+    spark.createDataFrame(rows, ROW_COUNT_REPORT_SCHEMA).coalesce(1).write.mode("error").parquet(report_path)
+    failed = [(r.rule_id, *results[r.rule_id]) for r in configured if results[r.rule_id][0] != "pass"]
+    if failed:
+        raise QualityCheckFailed(failed)
+    return spark.read.schema(ROW_COUNT_REPORT_SCHEMA).parquet(report_path)
+
+
 def check_suite(spark: SparkSession, rules: DataFrame, tables: dict[str, DataFrame], report_path: str,
                 raise_on_failure: bool = True) -> DataFrame:
     """Evaluate every rule, write the full report to ``report_path``, then fail if any rule did not pass."""

@@ -180,6 +180,18 @@ UNION ALL SELECT 'songs', (SELECT count(*) FROM ({WH_SONGS_SQL}) WHERE song_id I
 UNION ALL SELECT 'artists', (SELECT count(*) FROM ({WH_ARTISTS_SQL}) WHERE artist_id IS NOT NULL)
 UNION ALL SELECT 'time', (SELECT count(*) FROM sp WHERE {_NOT_NULL_SONGPLAYS})
 """
+# Who listens each month, by gender and plan, over the stored star schema (Spark and DuckDB).
+LISTENERS_BY_MONTH_QUERY = """
+SELECT CAST(year(start_time) AS INT) AS year, CAST(month(start_time) AS INT) AS month, gender, level,
+       count(*) AS plays, count(DISTINCT p.user_id) AS listeners
+FROM songplays p LEFT JOIN (SELECT user_id, min(gender) AS gender FROM users GROUP BY user_id) u ON p.user_id = u.user_id
+GROUP BY ALL
+"""
+LISTENERS_BY_MONTH_SQL = f"""
+WITH songplays AS (SELECT * FROM ({WH_SONGPLAYS_SQL}) WHERE {_NOT_NULL_SONGPLAYS}), users AS ({WH_USERS_SQL})
+{LISTENERS_BY_MONTH_QUERY}
+"""
+
 _STAGED_WITH_FILE_CTE = (f"WITH staging_events AS ({STAGED_EVENTS_WITH_FILE_SQL}), "
                          f"staging_songs AS ({STAGED_SONGS_SQL})")
 DAILY_FACT_SQL = f"""

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from beatstar import schemas
 from beatstar.operators import (
+    accounts,
     approx,
+    artists,
     core,
     dimensions,
     graph,
@@ -398,6 +400,37 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the missing tables beside a filled songs table; every column of all seven."""
+    wh = Warehouse(spark, "wh_" + uuid.uuid4().hex[:12], new_work_dir(spark, "create") + "/db")
+    wh.create_tables(["songs"])
+    wh.load_dimension("songs", wh_songs(spark, tables_dir))
+    wh.create_tables()
+    return wh.describe()
+
+
+def scan_table_sql(spark: SparkSession, tables_dir: str, query: str = warehouse.LISTENERS_BY_MONTH_QUERY) -> DataFrame:
+    """Refresh the warehouse and answer a SQL question over its tables."""
+    wh, root = _warehouse(spark, "question")
+    warehouse_jobs.warehouse_refresh(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir), wh, root)
+    return wh.query(query)
+
+
+def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the warehouse and report every configured rule, row counts included.
+
+    As in ``check_suite``, the report is returned although failed rules raise.
+    """
+    wh, root = _warehouse(spark, "check-rows")
+    warehouse_jobs.warehouse_refresh(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir), wh, root)
+    rules = spark.read.parquet(feeds.table_path(tables_dir, "quality_rules"))
+    report_path = f"{root}/row_count_report"
+    try:
+        return quality.check_row_counts(spark, rules, {t: wh.table(t) for t in schemas.WAREHOUSE_TABLES}, report_path)
+    except quality.QualityCheckFailed:
+        return spark.read.schema(quality.ROW_COUNT_REPORT_SCHEMA).parquet(report_path)
+
+
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify and parse raw log lines; lines that are not ok are also quarantined."""
     use_utc(spark)
@@ -490,3 +523,18 @@ def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly first-play cohorts and the share of each still playing 1, 2, 4 and 8 weeks later."""
     return listening.user_retention_cohorts(listen_log(spark, tables_dir))
+
+
+def session_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pauses between consecutive plays of a session, by level and minutes."""
+    return accounts.session_gap_profile(listen_log(spark, tables_dir))
+
+
+def concurrent_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions of each account play at the same moment, and for how long."""
+    return accounts.concurrent_streams(listen_log(spark, tables_dir))
+
+
+def artists_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per catalog artist with its most frequent name and place."""
+    return artists.artists_master(song_feed(spark, tables_dir))

@@ -9,12 +9,16 @@ removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from beatstar import schemas
 
 LOAD_MODES = ("truncate", "insert")
+DESCRIPTION_SCHEMA = ("table_name string, position int, column_name string, data_type string, max_length int, "
+                      "nullable boolean, primary_key boolean, rows bigint")
 
 
 def _sql_type(dtype: T.DataType, max_len: int | None) -> str:
@@ -41,11 +45,11 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def create_tables(self) -> None:
-        """Create the database and the seven typed tables if absent."""
+    def create_tables(self, tables: Iterable[str] = tuple(schemas.WAREHOUSE_TABLES)) -> None:
+        """Create the database and the given typed tables (all seven) if absent."""
         loc = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{loc}")
-        for table in schemas.WAREHOUSE_TABLES:
+        for table in tables:
             self.spark.sql(create_table_sql(self.database, table))
 
     def exists(self, table: str) -> bool:
@@ -60,6 +64,30 @@ class Warehouse:
     def count(self, table: str) -> int:
         return self.spark.table(self.name(table)).count()
 
+    def describe(self) -> DataFrame:
+        """One row per column of each table: stored type, declared rules, and the table's rows."""
+        rows = []
+        for table, declared in schemas.WAREHOUSE_TABLES.items():
+            stored, n_rows = self.spark.table(self.name(table)).schema, self.count(table)
+            rules = {column: (max_len, not_null) for column, _, not_null, max_len in declared}
+            for position, field in enumerate(stored, start=1):
+                max_len, not_null = rules[field.name]
+                key = schemas.PRIMARY_KEYS.get(table) == field.name
+                rows.append((table, position, field.name, field.dataType.simpleString(), max_len, not not_null, key, n_rows))
+        return self.spark.createDataFrame(rows, DESCRIPTION_SCHEMA)
+
+    def query(self, text: str) -> DataFrame:
+        """The result of any SELECT over the tables, which it addresses by plain name.
+
+        An unknown table or column is an error at once.
+        """
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(text)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def clear_table(self, table: str) -> None:
         """Remove every row and keep the table; a missing table is an error."""
         if not self.exists(table):

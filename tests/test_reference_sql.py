@@ -7,6 +7,8 @@ import pytest
 
 from beatstar import runs
 from beatstar.operators import (
+    accounts,
+    artists,
     core,
     dimensions,
     lake,
@@ -64,6 +66,9 @@ CASES = {
     "check_constraints": (runs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
     "user_retention_cohorts": (runs.user_retention_cohorts, listening.USER_RETENTION_COHORTS_SQL),
     "similar_songs": (runs.similar_songs, similarity.similar_songs_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
+    "session_gap_profile": (runs.session_gap_profile, accounts.SESSION_GAP_PROFILE_SQL),
+    "concurrent_streams": (runs.concurrent_streams, accounts.CONCURRENT_STREAMS_SQL),
+    "artists_master": (runs.artists_master, artists.ARTISTS_MASTER_SQL),
 }
 
 WRITING_CASES = {
@@ -75,6 +80,7 @@ WRITING_CASES = {
     "load_dim_truncate": (runs.load_dim_truncate, warehouse.WH_USERS_SQL),
     "load_dim_insert": (runs.load_dim_insert, warehouse.WH_USERS_TWICE_SQL),
     "warehouse_refresh": (runs.warehouse_refresh, warehouse.REFRESH_COUNTS_SQL),
+    "scan_table_sql": (runs.scan_table_sql, warehouse.LISTENERS_BY_MONTH_SQL),
     "lake_song_job": (runs.lake_song_job, lake_jobs.SONG_JOB_COUNTS_SQL),
     "lake_log_job": (runs.lake_log_job, lake_jobs.LOG_JOB_COUNTS_SQL),
     "lake_etl": (runs.lake_etl, lake_jobs.LAKE_ETL_COUNTS_SQL),
