@@ -154,13 +154,6 @@ def check_suite(spark: SparkSession, rules: DataFrame, tables: dict[str, DataFra
     return stored
 
 
-def _text_limit(table: str, column: str) -> int | None:
-    for c, t, _, n in schemas.WAREHOUSE_TABLES[table]:
-        if c == column and isinstance(t, T.StringType):
-            return n
-    return None
-
-
 def constraint_violations(table: str, df: DataFrame) -> DataFrame:
     """Violations of one table's declared NOT NULL, primary-key and length rules.
 

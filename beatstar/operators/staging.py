@@ -167,10 +167,6 @@ FROM song_feed
 WHERE NOT {long_text_sql(schemas.TEXT_SONG_COLUMNS)}
 """
 
-QUARANTINED_EVENT_COUNT_SQL = f"""
-SELECT count(*) AS n FROM listen_log WHERE {BAD_USER_SQL} OR {long_text_sql(schemas.TEXT_LOG_COLUMNS)}
-"""
-
 STAGED_EVENTS_WITH_FILE_SQL = STAGED_EVENTS_SQL.replace(
     "AS userid\nFROM listen_log", "AS userid, file_path\nFROM listen_log"
 )

@@ -286,7 +286,7 @@ def write_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the lake fact by (year, month) and return rows per written partition."""
     path = new_work_dir(spark, "songplays") + "/songplays"
-    datasets.write_dataset(lake_songplays(spark, tables_dir), path, "error", ["year", "month"])
+    datasets.write_dataset(lake_songplays(spark, tables_dir), path, "error", ["year", "month"], row_id="songplay_id")
     return datasets.partition_counts(datasets.read_dataset(spark, path, schemas.LAKE_SONGPLAYS), ["year", "month"])
 
 

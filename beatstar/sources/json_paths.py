@@ -19,12 +19,6 @@ from beatstar import schemas
 LOG_PATHS = [f"$.{name}" for name, _ in schemas.LISTEN_LOG_FIELDS]
 
 
-def read_paths_file(spark: SparkSession, path: str) -> list[str]:
-    """The JSON paths of a mapping file ``{"jsonpaths": [...]}`` (a few dozen entries)."""
-    doc = spark.read.option("multiLine", True).json(path)
-    return [r[0] for r in doc.select(F.explode("jsonpaths")).collect()]
-
-
 def select_paths(lines: DataFrame, paths: list[str], schema: T.StructType, text_col: str = "value") -> DataFrame:
     """Extract one value per path from JSON text and bind it to ``schema`` by position.
 
