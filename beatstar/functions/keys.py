@@ -12,9 +12,18 @@ INT_MAX = 2**31 - 1
 
 
 def strip_blanks(c) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    """Remove surrounding white space of any kind, no-break spaces included."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def normalized_text(c) -> Column:
+    """Text without surrounding white space, each character lower-cased by itself.
+
+    ``lower`` alone writes a sigma differently at the end of a word and makes two characters
+    of a dotted capital I.
+    """
+    return F.lower(F.translate(strip_blanks(c), "\u0130\u03a3", "i\u03c3"))
 
 
 def is_integer_text(c) -> Column:

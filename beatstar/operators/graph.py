@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatstar.functions.keys import strip_blanks
+from beatstar.functions.keys import normalized_text
 from beatstar.operators.components import connected_components
 from beatstar.session import checkpoint_root
 
@@ -31,8 +31,8 @@ def artist_links(songs: DataFrame) -> DataFrame:
     to each other, keeps the graph linear in the catalog: a name shared by many ids
     is one node, never all pairs of those ids.
     """
-    name = F.lower(strip_blanks("artist_name"))
-    title = F.lower(strip_blanks("title"))
+    name = normalized_text("artist_name")
+    title = normalized_text("title")
     by_name = songs.where(F.col("artist_name").isNotNull()).select(
         "artist_id", F.concat(F.lit("n:"), name).alias("key"))
     by_song = songs.where(F.col("title").isNotNull() & F.col("duration").isNotNull()).select(

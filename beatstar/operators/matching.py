@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatstar.functions.calendar import epoch_ms_to_timestamp, utc_date
-from beatstar.functions.keys import listener_key, strip_blanks
+from beatstar.functions.keys import listener_key, normalized_text
 from beatstar.operators.core import distinct_events, distinct_records, filter_plays
 
 
@@ -16,11 +16,6 @@ def whole_seconds(c) -> Column:
     return F.when(~F.isnan(c), c.try_cast("long"))
 
 
-def normalized_text(c) -> Column:
-    """Text without surrounding white space, lower-cased."""
-    return F.lower(strip_blanks(c))
-
-
 def unmatched_plays_report(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Per played (song, artist) that matches no catalog record: plays, listeners, first and last play."""
     plays = filter_plays(distinct_events(log))

@@ -170,6 +170,7 @@ SELECT 'songplays' AS table_name, 'user_id' AS column_name, CAST(0 AS BIGINT) AS
 FROM sp
 """
 _NOT_NULL_SONGPLAYS = "songplay_id IS NOT NULL AND start_time IS NOT NULL AND user_id IS NOT NULL"
+STORED_SONGPLAYS_SQL = f"SELECT * FROM ({WH_SONGPLAYS_SQL}) WHERE {_NOT_NULL_SONGPLAYS}"
 REFRESH_COUNTS_SQL = f"""
 WITH sp AS ({WH_SONGPLAYS_SQL})
 SELECT 'staging_events' AS table_name, (SELECT count(*) FROM ({STAGED_EVENTS_SQL})) AS rows

@@ -13,15 +13,15 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatstar import schemas
 from beatstar.operators import quality, staging, warehouse
-from beatstar.session import materialize, new_work_dir
+from beatstar.session import work_copy
 from beatstar.sinks.warehouse_tables import Warehouse
+from beatstar.sources import log_lines
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -30,14 +30,13 @@ COUNTS_SCHEMA = T.StructType([
 
 
 def _stage(wh: Warehouse, table: str, classified: DataFrame, staged: DataFrame, quarantine_path: str | None) -> None:
-    """Replace a staging table and write its quarantined rows, classifying the input once."""
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.replace(table, staged)
-        if quarantine_path:
-            staging.quarantined(classified).write.mode("error").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    """Replace a staging table and write its quarantined rows.
+
+    The input is read once for each: two scans cost less than holding a whole feed on executors.
+    """
+    wh.replace(table, staged)
+    if quarantine_path:
+        staging.quarantined(classified).write.mode("error").parquet(quarantine_path)
 
 
 def stage_events(wh: Warehouse, log: DataFrame, quarantine_path: str | None = None) -> None:
@@ -52,19 +51,34 @@ def stage_songs(wh: Warehouse, songs: DataFrame, quarantine_path: str | None = N
     _stage(wh, "staging_songs", c, staging.staged_songs(c), quarantine_path)
 
 
+def stage_lines(wh: Warehouse, lines: DataFrame, prefix: str, quarantine_path: str | None = None) -> None:
+    """Replace staging_events with the raw JSON lines of every file whose path starts with ``prefix``.
+
+    Keys are matched to columns by name.  Lines that do not parse, or that staging rejects, go to
+    quarantine with their file, line number and reason.
+    """
+    parsed = log_lines.classify_lines(lines.where(F.col("file_path").startswith(prefix)))
+    # Stored, because the conversion reads every parsed field several times and Spark would
+    # otherwise parse the line anew for each.
+    with work_copy(parsed, "parsed-lines") as stored:
+        unparsed = F.when(F.col("outcome") != "ok", F.col("outcome"))
+        classified = stored.withColumn("_reason", F.coalesce(unparsed, staging.event_reason()))
+        _stage(wh, "staging_events", classified, staging.staged_events(classified), quarantine_path)
+
+
 def _load_checked(wh: Warehouse, table: str, rows: DataFrame, rejects_root: str, dimension: bool) -> None:
     """Load the rows that satisfy the table's NOT NULL rules and write the others to rejects.
 
-    The query result is written once under the work folder and both outputs read
-    that copy, so the (possibly expensive) query runs a single time.
+    Both outputs read one stored copy of the query's result, so the (possibly expensive)
+    query runs a single time.
     """
-    rows = materialize(rows, f"{rejects_root.rstrip('/')}/_result/{table}")
-    ok, bad = quality.split_not_null(rows, table)
-    bad.write.mode("error").parquet(f"{rejects_root.rstrip('/')}/{table}")
-    if dimension:
-        wh.load_dimension(table, ok, "truncate")
-    else:
-        wh.load_fact(table, ok)
+    with work_copy(rows, f"load-{table}") as stored:
+        ok, bad = quality.split_not_null(stored, table)
+        bad.write.mode("error").parquet(f"{rejects_root.rstrip('/')}/{table}")
+        if dimension:
+            wh.load_dimension(table, ok, "truncate")
+        else:
+            wh.load_fact(table, ok)
 
 
 def load_star(wh: Warehouse, rejects_root: str) -> None:
@@ -171,10 +185,10 @@ def load_days(wh: Warehouse, listen_log: DataFrame, days: list) -> None:
     Listed days for which this run has no rows are cleared with a single-day load."""
     wh.spark.sql(daily_fact_sql(wh.database))
     rows = listen_log.where(F.col("file_path").isin([day_file(d) for d in days]))
-    fact = materialize(day_fact_rows(rows, wh.table("staging_songs")), new_work_dir(wh.spark, "day-rows"))
-    with dynamic_partition_overwrite(wh.spark):
-        fact.write.insertInto(f"{wh.database}.{DAILY_FACT}", overwrite=True)
-    loaded = {r[0] for r in fact.select("load_date").distinct().collect()}
+    with work_copy(day_fact_rows(rows, wh.table("staging_songs")), "day-rows") as fact:
+        with dynamic_partition_overwrite(wh.spark):
+            fact.write.insertInto(f"{wh.database}.{DAILY_FACT}", overwrite=True)
+        loaded = {r[0] for r in fact.select("load_date").distinct().collect()}
     for d in days:
         if d not in loaded:
             load_day(wh, listen_log, d)

@@ -28,8 +28,11 @@ from beatstar.operators import (
     matching,
     models,
     monitoring,
+    payouts,
     quality,
+    reconcile,
     similarity,
+    spelling,
     staging,
     warehouse,
 )
@@ -365,6 +368,22 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             wh, root)
 
 
+def lake_warehouse_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the warehouse and list the plays that it and the lake do not hold equally often."""
+    wh, root = _warehouse(spark, "diff")
+    warehouse_jobs.warehouse_refresh(spark, song_feed(spark, tables_dir), listen_log(spark, tables_dir), wh, root)
+    return reconcile.lake_warehouse_diff(lake_songplays(spark, tables_dir), wh.table("songplays"))
+
+
+def stage_json_auto(spark: SparkSession, tables_dir: str, prefix: str = "incoming/") -> DataFrame:
+    """Stage the raw JSON lines of every file under a prefix by key name; returns staging_events."""
+    use_utc(spark)
+    wh, root = _warehouse(spark, "stage-lines")
+    lines = log_lines_source.read_log_lines(spark, feeds.table_path(tables_dir, "log_lines"))
+    warehouse_jobs.stage_lines(wh, lines, prefix, f"{root}/quarantine")
+    return wh.table("staging_events")
+
+
 def check_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured NULL check of the fact's user_id, on every fact row."""
     return quality.check_null_count(wh_songplays(spark, tables_dir), "songplays", "user_id", 0)
@@ -520,6 +539,16 @@ def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.song_recommendations(lake_songplays(spark, tables_dir))
 
 
+def artist_payout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's subscription income among artists, by pooled plays and by listener."""
+    return payouts.artist_payout_shares(lake_songplays(spark, tables_dir))
+
+
+def suggest_catalog_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog song spelled most like each played song that the catalog lacks."""
+    return spelling.suggest_catalog_matches(unmatched_plays_report(spark, tables_dir), song_feed(spark, tables_dir))
+
+
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly first-play cohorts and the share of each still playing 1, 2, 4 and 8 weeks later."""
     return listening.user_retention_cohorts(listen_log(spark, tables_dir))

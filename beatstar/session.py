@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def work_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` stored in a fresh work folder, which is removed at the end of the block."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    try:
+        yield materialize(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatstar import schemas
+from beatstar.operators.staging import MALFORMED
+from beatstar.sources.log_lines import accept_repeated_keys
 
 # Paths of the activity-log keys, in the raw log column order.
 LOG_PATHS = [f"$.{name}" for name, _ in schemas.LISTEN_LOG_FIELDS]
@@ -23,16 +25,20 @@ def select_paths(lines: DataFrame, paths: list[str], schema: T.StructType, text_
     """Extract one value per path from JSON text and bind it to ``schema`` by position.
 
     Text targets take the value as written; numeric targets take it when it is a
-    number (or numeric text) and NULL otherwise, so a bad value never fails a load.
+    number (or numeric text).  A line that is no JSON, or holds another value for a number,
+    does not fail the load: its text is in ``staging.MALFORMED``, for which the staging rules
+    quarantine it.  Of a repeated key the first value counts.
     """
     if len(paths) != len(schema.fields):
         raise ValueError(f"{len(paths)} paths for {len(schema.fields)} columns")
-    cols = []
+    accept_repeated_keys(lines.sparkSession)
+    cols, lost = [], F.try_parse_json(F.col(text_col)).isNull()
     for p, field in zip(paths, schema.fields):
         raw = F.get_json_object(F.col(text_col), p)
-        cols.append((raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType))
-                    .alias(field.name))
-    return lines.select(*cols, *[c for c in lines.columns if c == "file_path"])
+        value = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+        lost = lost | (raw.isNotNull() & value.isNull())
+    return lines.select(*cols, F.when(lost, F.col(text_col)).alias(MALFORMED), *[c for c in lines.columns if c == "file_path"])
 
 
 def read_log_json_paths(spark: SparkSession, root: str, paths: list[str] = LOG_PATHS,

@@ -9,7 +9,8 @@ number, fraction, object, array, JSON null) is known without a Python UDF:
 * ``bad_type``  - a known key holds a value of the wrong kind;
 * ``ok``        - everything else; the 18 fields hold the parsed values.
 
-Keys are matched case-sensitively and unknown keys are ignored.
+Keys are matched case-sensitively and unknown keys are ignored.  Of a repeated key the last
+value counts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _kind_ok(kind: Column, dtype: T.DataType) -> Column:
     """Whether a JSON value of ``kind`` may fill a field of ``dtype`` (missing and null may)."""
     absent = kind.isNull() | (kind == "VOID")
@@ -54,6 +60,7 @@ def classify_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     ``{"v":V}`` parses to an object with the single key ``v``.  Whatever trails the
     first object breaks at least one of the two wrappers.
     """
+    accept_repeated_keys(lines.sparkSession)
     text = F.col(text_col)
     parsed = F.try_parse_json(text)
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))

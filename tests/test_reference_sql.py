@@ -15,7 +15,9 @@ from beatstar.operators import (
     listening,
     matching,
     monitoring,
+    payouts,
     quality,
+    reconcile,
     similarity,
     staging,
     warehouse,
@@ -68,6 +70,8 @@ CASES = {
     "similar_songs": (runs.similar_songs, similarity.similar_songs_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
     "session_gap_profile": (runs.session_gap_profile, accounts.SESSION_GAP_PROFILE_SQL),
     "concurrent_streams": (runs.concurrent_streams, accounts.CONCURRENT_STREAMS_SQL),
+    "artist_payout_shares": (runs.artist_payout_shares,
+                             payouts.artist_payout_shares_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
     "artists_master": (runs.artists_master, artists.ARTISTS_MASTER_SQL),
 }
 
@@ -80,6 +84,8 @@ WRITING_CASES = {
     "load_dim_truncate": (runs.load_dim_truncate, warehouse.WH_USERS_SQL),
     "load_dim_insert": (runs.load_dim_insert, warehouse.WH_USERS_TWICE_SQL),
     "warehouse_refresh": (runs.warehouse_refresh, warehouse.REFRESH_COUNTS_SQL),
+    "lake_warehouse_diff": (runs.lake_warehouse_diff, reconcile.lake_warehouse_diff_sql(
+        lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL, warehouse.STORED_SONGPLAYS_SQL)),
     "scan_table_sql": (runs.scan_table_sql, warehouse.LISTENERS_BY_MONTH_SQL),
     "lake_song_job": (runs.lake_song_job, lake_jobs.SONG_JOB_COUNTS_SQL),
     "lake_log_job": (runs.lake_log_job, lake_jobs.LOG_JOB_COUNTS_SQL),
