@@ -22,7 +22,7 @@ from beatstar.operators import (
     staging,
     warehouse,
 )
-from beatstar.plans import lake_jobs
+from beatstar.plans import erasure, lake_jobs
 from beatstar.sinks import datasets, warehouse_tables
 from tests.conftest import assert_same_rows
 
@@ -90,6 +90,7 @@ WRITING_CASES = {
     "lake_song_job": (runs.lake_song_job, lake_jobs.SONG_JOB_COUNTS_SQL),
     "lake_log_job": (runs.lake_log_job, lake_jobs.LOG_JOB_COUNTS_SQL),
     "lake_etl": (runs.lake_etl, lake_jobs.LAKE_ETL_COUNTS_SQL),
+    "erase_users": (runs.erase_users, erasure.erased_counts_sql(lake.LAKE_USERS_SQL, lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
     "write_dataset": (runs.write_dataset, lake.LAKE_USERS_SQL),
     "write_partitioned": (runs.write_partitioned, datasets.partition_counts_sql(lake.LAKE_SONGPLAYS_WITHOUT_ID_SQL)),
     "daily_load_idempotent": (runs.daily_load_idempotent, warehouse.DAILY_FACT_SQL),
