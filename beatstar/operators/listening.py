@@ -22,6 +22,7 @@ from beatstar.functions.calendar import (
 )
 from beatstar.functions.keys import listener_key, user_id_long
 from beatstar.operators.core import PLAY_PAGE, distinct_events, filter_plays
+from beatstar.session import materialize, new_work_dir
 from beatstar.operators.lake import LAKE_SONGPLAYS_WITHOUT_ID_SQL
 
 PAID = "paid"
@@ -118,9 +119,12 @@ def session_summary(log: DataFrame) -> DataFrame:
     return session_rows(log).drop("_any_paid")
 
 
-def session_rows(log: DataFrame) -> DataFrame:
-    """Session summaries plus ``_any_paid`` (whether any event of the session is on 'paid')."""
-    ev = distinct_events(log).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
+def session_rows(log: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Session summaries plus ``_any_paid`` (whether any event of the session is on 'paid').
+
+    ``keep_repeats`` saves the shuffle of whole rows for callers that use no counts.
+    """
+    ev = (log if keep_repeats else distinct_events(log)).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
     ev = ev.withColumn("user_id", F.regexp_replace("userId", r"^\s+|\s+$", ""))
     out = ev.groupBy(F.col("sessionId").alias("session_id"), "user_id").agg(
         F.min("ts").alias("_start"),
@@ -140,7 +144,9 @@ def session_rows(log: DataFrame) -> DataFrame:
 
 
 def _bucketed(ev: DataFrame) -> DataFrame:
-    return ev.withColumn("_bucket", floor_div("ts", MS_PER_HOUR))
+    """Events with their hour, stored once: the log is scanned and deduplicated for both the
+    hours' summaries and the events they are joined back to."""
+    return materialize(ev.withColumn("_bucket", floor_div("ts", MS_PER_HOUR)), new_work_dir(ev.sparkSession, "events"))
 
 
 def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -245,11 +245,13 @@ def approx_daily_uniques(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_listeners_per_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_listeners_per_song(lake_songplays(spark, tables_dir))
+    # repeated plays do not change who listens, so they are not removed first
+    plays = core.filter_plays(listen_log(spark, tables_dir))
+    return approx.approx_listeners_per_song(lake.songplays_table(plays, song_feed(spark, tables_dir)))
 
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_session_length_quantiles(listening.session_rows(listen_log(spark, tables_dir)))
+    return approx.approx_session_length_quantiles(listening.session_rows(listen_log(spark, tables_dir), keep_repeats=True))
 
 
 def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
