@@ -1,8 +1,8 @@
 """Quality rules: text statistics of each document, and lines that many documents share.
 
 A line found in too many documents of one host is boilerplate (menus, notices) and is
-removed; a document that loses nearly everything is rejected.  Copies of one text count as
-one document: they share all their lines, which says nothing about any single line.
+removed; a document that loses nearly everything is rejected.  Copies and near copies of one
+text count as one document: they share their lines, which says nothing about any single line.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatstar.llm import jaccard_join
 from beatstar.llm.arrow import text_chunks
 from beatstar.session import materialize, new_work_dir
 
@@ -75,10 +76,9 @@ def shared_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id", t
     """The boilerplate of each document: ``doc``, ``lines`` (hashes) and ``words`` in them.
 
     A normalised line (lower case, single spaces) is boilerplate on a host when more than
-    ``max_docs`` different documents there hold it.  Documents that also share another
-    frequent line are told apart only by the most frequent such line, so a group of exact
-    or near copies counts a few times at most, whatever its size.  A null host is a host
-    of its own.  Documents without boilerplate have no row.
+    ``max_docs`` different documents there hold it.  A group of exact or near copies counts
+    as one document, whatever its size; other documents count each, however many lines they
+    share.  A null host is a host of its own.  Documents without boilerplate have no row.
     """
     spark = docs.sparkSession
     line = F.explode(F.transform(F.split(text_col, "\n"), _normalised))
@@ -93,12 +93,10 @@ def shared_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id", t
     frequent = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
     hits = materialize(lines.join(frequent, ["host", "line"]), new_work_dir(spark, "frequent-lines"))
 
-    # A document is told apart by its most frequent line other than the one counted.
-    own = Window.partitionBy("doc").orderBy(F.desc("docs"), "line").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    top, second = F.first("line").over(own), F.nth_value("line", 2).over(own)
-    told_by = F.when(top != F.col("line"), top).otherwise(second)
-    families = hits.select("host", "line", "doc", told_by.alias("other")).select("host", "line", "other", F.when(F.col("other").isNull(), F.col("doc")).alias("doc"))
-    boilerplate = families.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_docs).select("host", "line")
+    # Near copies share their lines as copies do, so each class counts once.
+    classes = jaccard_join.join(docs, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("doc"), "class_id").distinct()
+    counted = hits.select("host", "line", "doc").join(classes, "doc").select("host", "line", "class_id").distinct()
+    boilerplate = counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_docs).select("host", "line")
     return hits.join(boilerplate, ["host", "line"]).groupBy("doc").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 

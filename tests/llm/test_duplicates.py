@@ -101,6 +101,16 @@ def test_shared_lines_are_cut_but_copies_stay(spark):
     assert cleaned == {**{i: own(i) for i in range(30)}, **{i: copied for i in range(30, 60)}}
 
 
+def test_boilerplate_of_several_lines_is_cut(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(40))
+    menu, footer, notice = "Home News Contact", "Made up footer of a test page", "Printed by nobody"
+    pages = [f"{menu}\n{own(i)}\n{footer}\n{notice}" for i in range(30)]
+    copied = "\n".join(own(f"c{k}") for k in range(3))
+    near = [f"{copied} end{i}" for i in range(30)]
+    cleaned = {r.doc_id: r.text for r in line_frequency.clean(frame(spark, [*pages, *near]), max_docs=10).collect()}
+    assert cleaned == {**{i: own(i) for i in range(30)}, **{30 + i: text for i, text in enumerate(near)}}
+
+
 @pytest.mark.parametrize("run", [repeated_bytes.remove_repeats, jaccard_join.join, line_frequency.judge])
 def test_empty_table(spark, run):
     assert run(frame(spark, ["x"]).limit(0)).count() == 0
