@@ -25,6 +25,7 @@ from beatstar.session import materialize, new_work_dir
 
 SHINGLE = 5
 CELL_SHINGLES = 1 << 20
+CELL_TEXTS = 1 << 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -204,7 +205,9 @@ def join(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col:
     groups = connected_components(in_band.join(first, "band").select("doc", "first").where("doc <> first").distinct())
     members = texts.select("doc", "copies", "shingles").join(groups.withColumnRenamed("node", "doc"), "doc")
     # A group too large for one task is dealt out in blocks, and every pair of blocks is a cell.
-    size = members.groupBy("component").agg((F.sum("shingles") / (CELL_SHINGLES / 2)).cast("int").alias("more"))
+    # Shingles fill its memory, and so do the texts: they are compared in a square matrix.
+    blocks = F.greatest(F.sum("shingles") / (CELL_SHINGLES / 2), F.count("*") / (CELL_TEXTS / 2))
+    size = members.groupBy("component").agg(blocks.cast("int").alias("more"))
     block = F.pmod(F.xxhash64("doc"), F.col("more") + 1).cast("int")
     members = materialize(members.join(size, "component").withColumn("block", block), new_work_dir(spark, "candidates"))
     other = F.explode(F.sequence(F.lit(0), F.col("more"))).alias("other")

@@ -63,6 +63,20 @@ def test_jaccard_classes_and_links(spark, corpus, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (group[i], len(links[i])) for i in range(len(sets))}
 
 
+def test_many_short_near_copies_are_dealt_over_cells(spark, monkeypatch):
+    base, n = " ".join(f"w{k}" for k in range(24)), 6_000
+    cells = []
+
+    def verify(candidates, threshold, original=jaccard_join.verify):
+        cells.extend(r["count"] for r in candidates.groupBy("cell").count().collect())
+        return original(candidates, threshold)
+
+    monkeypatch.setattr(jaccard_join, "verify", verify)
+    rows = jaccard_join.join(frame(spark, [f"{base} end{i}" for i in range(n)])).collect()
+    assert {(r.class_id, r.n_links) for r in rows} == {(0, n - 1)}
+    assert max(cells) < 5_000
+
+
 def jaccard_sets(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
