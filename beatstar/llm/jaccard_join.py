@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -172,30 +172,32 @@ def verify(candidates: DataFrame, threshold: float) -> DataFrame:
                     if held and held[-1][3] != row[3]:
                         yield from compare(held)
                         held = []
-                    held.append(row)
+                    if not held or held[-1][0] != row[0]:  # equal rows are one text
+                        held.append(row)
             if held:
                 yield from compare(held)
 
         found = list(cells())
         columns = list(zip(*found, strict=True)) or [[], [], []]
-        yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names=["doc", "links", "linked"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc", "links", "linked"])
 
     doc_type = to_arrow_type(candidates.schema["doc"].dataType)
     types = [doc_type, pa.int64(), doc_type]
-    placed = candidates.select("doc", "text", "copies", "cell", "side").repartition("cell").sortWithinPartitions("cell")
+    placed = candidates.select("doc", "text", "copies", "cell", "side").repartition("cell").sortWithinPartitions("cell", "doc")
     return placed.mapInArrow(run, f"doc {id_type}, links long, linked {id_type}")
 
 
-def join(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``class_id``, ``text_id`` and ``n_links``.
+def _node(id_col: str, text_col: str) -> Column:
+    """What a row is compared as.  It is never null, and rows without an id come last."""
+    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
 
-    ``n_links`` is the number of other documents at ``threshold`` or more, ``class_id`` the
-    smallest id of the documents connected by such links, ``text_id`` the smallest id with
-    the same words.  A document without words (null, empty, blank) is linked to nothing.
-    """
+
+def _classes(docs: DataFrame, threshold: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, ``class``, ``text`` (nodes) and ``n_links`` of every row."""
     spark = docs.sparkSession
     bands, rows = choose_bands(threshold, recall)
-    signed = materialize(signatures(docs, bands, rows, id_col, text_col), new_work_dir(spark, "signatures"))
+    docs = docs.select(_node(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    signed = materialize(signatures(docs, bands, rows, "doc"), new_work_dir(spark, "signatures"))
     # Copies collapse into their first document before anything is compared.
     texts = signed.where("words is not null").groupBy("words").agg(F.min(F.struct("doc", "shingles", "bands")).alias("first"), F.count("*").alias("copies"))
     texts = materialize(texts.select("words", "copies", "first.*"), new_work_dir(spark, "texts"))
@@ -214,24 +216,37 @@ def join(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col:
     cells = members.select("doc", "copies", "component", "block", other).select(
         "doc",
         "copies",
-        F.concat_ws(":", "component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        F.concat_ws(":", F.to_json("component"), F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
     )
-    candidates = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(cells, "doc")
+    candidates = docs.join(cells, "doc")
     verified = materialize(verify(candidates, threshold), new_work_dir(spark, "verified"))
 
     classes = connected_components(verified.select("doc", "linked")).withColumnRenamed("node", "doc")
     links = verified.groupBy("doc").agg(F.sum("links").alias("links"))
     of_text = texts.select("words", "copies", "doc").join(links, "doc", "left").join(classes, "doc", "left").select(
-        "words", F.col("doc").alias("text_id"), F.coalesce("component", "doc").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "words", F.col("doc").alias("text"), F.coalesce("component", "doc").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    own = F.col("doc")
     return signed.select("doc", "words").join(of_text, "words", "left").select(
-        own.alias(id_col), F.coalesce("class_id", own).alias("class_id"), F.coalesce("text_id", own).alias("text_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc", F.coalesce("class", "doc").alias("class"), F.coalesce("text", "doc").alias("text"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def join(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id_col``, ``class_id``, ``text_id`` and ``n_links``.
+
+    ``n_links`` is the number of other documents at ``threshold`` or more, ``class_id`` the
+    smallest id of the documents connected by such links, ``text_id`` the smallest id with
+    the same words.  A document without words (null, empty, blank) is linked to nothing.
+    Rows without an id are compared like all others; ``class_id`` and ``text_id`` are null
+    only where no document of the class, or with the same words, has an id.
+    """
+    found = _classes(docs, threshold, recall, id_col, text_col)
+    return found.select(F.col("doc.id").alias(id_col), F.col("class.id").alias("class_id"), F.col("text.id").alias("text_id"), "n_links")
+
+
 def first_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with all their columns, one (the smallest id) of each class."""
-    classes = join(docs, threshold, recall, id_col, text_col)
-    return docs.join(classes.where(F.col(id_col) == F.col("class_id")).select(id_col).distinct(), id_col, "left_semi").select(docs.columns)
+    """The documents with all their columns, one of each class: the one with the smallest id,
+    or any one if none has an id.  Rows equal in id and text are one document."""
+    firsts = _classes(docs, threshold, recall, id_col, text_col).where("doc = class").select(F.col("doc").alias("_doc")).distinct()
+    return docs.withColumn("_doc", _node(id_col, text_col)).join(firsts, "_doc", "left_semi").dropDuplicates(["_doc"]).select(docs.columns)

@@ -77,6 +77,17 @@ def test_many_short_near_copies_are_dealt_over_cells(spark, monkeypatch):
     assert max(cells) < 5_000
 
 
+def test_rows_without_an_id_join_their_class(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(40)) for w in "ab")
+    rows = [(None, one), (4, one), (3, one), (7, f"{one} end"), (None, f"{one} other"), (None, two), (None, two), (None, f"{two} end"), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.class_id, r.text_id, r.n_links) for r in jaccard_join.join(docs).collect()]
+    want = [(None, 3, 3, 4), (4, 3, 3, 4), (3, 3, 3, 4), (7, 3, 7, 4), (None, 3, None, 4), *[(None, None, None, 2)] * 3, (9, 9, 9, 0)]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    kept = [(r.doc_id, r.text[:1]) for r in jaccard_join.first_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(3, "a"), (9, ""), (None, "b")]
+
+
 def jaccard_sets(text):
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
