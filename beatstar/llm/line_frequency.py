@@ -100,26 +100,40 @@ def shared_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id", t
     return hits.join(boilerplate, ["host", "line"]).groupBy("doc").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 
+def _row(id_col: str, text_col: str, host_col: str) -> Column:
+    """A key that only rows with one id, text and host share; never null."""
+    return F.unhex(F.md5(F.concat(F.to_json(F.struct(id_col, host_col)), F.coalesce(text_col, F.lit("")))))
+
+
+def _verdicts(docs: DataFrame, max_docs: int, max_removed: float, text_col: str, host_col: str) -> DataFrame:
+    """Statistics and verdict of each different ``_row``, with its boilerplate ``lines``."""
+    lost = shared_lines(docs, max_docs, "_row", text_col, host_col).withColumnRenamed("doc", "_row")
+    stats = text_statistics(docs, "_row", text_col)
+    judged = stats.groupBy(stats.columns).agg(F.count("*").alias("rows")).join(lost, "_row", "left")
+    # The lines of equal rows were counted together.
+    judged = judged.withColumn("boilerplate_words", F.coalesce((F.col("words") / F.col("rows")).cast("long"), F.lit(0))).drop("rows", "words")
+    depleted = (F.col("n_words") - F.col("boilerplate_words") < 10) | (F.col("boilerplate_words") > max_removed * F.col("n_words"))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~(depleted & (F.col("boilerplate_words") > 0)))
+
+
 def judge(docs: DataFrame, max_docs: int = 100, max_removed: float = 0.8, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Statistics of each row with ``boilerplate_words`` and the verdict ``kept``.
 
     A document is rejected when its own statistics fail, or when removing boilerplate
-    leaves under 10 words or takes more than ``max_removed`` of them.
+    leaves under 10 words or takes more than ``max_removed`` of them.  Every row is judged
+    by its own text, also where ids are null or repeated.
     """
-    lost = shared_lines(docs, max_docs, id_col, text_col, host_col).select(F.col("doc").alias(id_col), F.col("words").alias("boilerplate_words"))
-    judged = text_statistics(docs, id_col, text_col).join(lost, id_col, "left").fillna(0, ["boilerplate_words"])
-    depleted = (F.col("n_words") - F.col("boilerplate_words") < 10) | (F.col("boilerplate_words") > max_removed * F.col("n_words"))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~(depleted & (F.col("boilerplate_words") > 0)))
+    keyed = docs.withColumn("_row", _row(id_col, text_col, host_col))
+    verdicts = _verdicts(keyed, max_docs, max_removed, text_col, host_col).drop("lines")
+    return keyed.select("_row", F.col(id_col).alias("_id")).join(verdicts, "_row").drop("_row").withColumnRenamed("_id", id_col)
 
 
 def clean(docs: DataFrame, max_docs: int = 100, max_removed: float = 0.8, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The kept documents with all their columns, boilerplate lines cut from their texts."""
-    lines = shared_lines(docs, max_docs, id_col, text_col, host_col).select("doc", F.col("lines").alias("boilerplate"), "words")
-    stats = text_statistics(docs, id_col, text_col).select(F.col(id_col).alias("doc"), "n_words", "base_failed").where("not base_failed")
-    kept = stats.join(lines, "doc", "left").where(
-        (F.col("words").isNull()) | ((F.col("n_words") - F.col("words") >= 10) & (F.col("words") <= max_removed * F.col("n_words")))
-    )
-    kept = kept.select(F.struct(F.col("doc")).alias("_kept"), F.col("boilerplate").alias("_boilerplate"))
+    """The kept documents with all their columns, boilerplate lines cut from their texts.
+
+    Every row is judged by its own text, also where ids are null or repeated.
+    """
+    keyed = docs.withColumn("_row", _row(id_col, text_col, host_col))
+    kept = _verdicts(keyed, max_docs, max_removed, text_col, host_col).where("kept").select("_row", F.col("lines").alias("_boilerplate"))
     text = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_boilerplate", F.xxhash64(_normalised(line)))), "\n")
-    joined = docs.join(kept, docs[id_col] == kept["_kept.doc"])
-    return joined.withColumn(text_col, F.when(F.col("_boilerplate").isNull(), F.col(text_col)).otherwise(text)).select(docs.columns)
+    return keyed.join(kept, "_row").withColumn(text_col, F.when(F.col("_boilerplate").isNull(), F.col(text_col)).otherwise(text)).select(docs.columns)

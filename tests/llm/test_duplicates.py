@@ -136,6 +136,18 @@ def test_boilerplate_of_several_lines_is_cut(spark):
     assert cleaned == {**{i: own(i) for i in range(30)}, **{30 + i: text for i, text in enumerate(near)}}
 
 
+def test_each_row_gets_its_own_verdict(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    notice = "All rights of this made up notice are reserved by nobody"
+    rows = [(i, f"{own(i)}\n{notice}") for i in range(20)]
+    rows += [(None, f"{own(20)}\n{notice}"), (None, own(21)), (None, "short"), (5, own(22)), (5, "short"), (3, rows[3][1])]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in rows], "doc_id long, text string, source string")
+    want = [(i, t.removesuffix(f"\n{notice}")) for i, t in rows if t != "short"]
+    assert sorted(map(tuple, line_frequency.clean(docs, max_docs=10).select("doc_id", "text").collect()), key=str) == sorted(want, key=str)
+    judged = [(r.doc_id, r.n_words, r.boilerplate_words, r.kept) for r in line_frequency.judge(docs, max_docs=10).collect()]
+    assert sorted(judged, key=str) == sorted([(i, len(t.split()), 11 * (notice in t), t != "short") for i, t in rows], key=str)
+
+
 @pytest.mark.parametrize("run", [repeated_bytes.remove_repeats, jaccard_join.join, line_frequency.judge])
 def test_empty_table(spark, run):
     assert run(frame(spark, ["x"]).limit(0)).count() == 0
