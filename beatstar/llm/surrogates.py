@@ -43,7 +43,15 @@ _NAME = re.compile(r" ([^\W\d_]+(?:-[^\W\d_]+)?)")
 _PERSON = re.compile(rf"\b({'|'.join([*TITLES['f'], *TITLES['m'], *_LISTED])})\b\.?(?= )")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"(?<![\w.])(?!\d{4}-\d\d-\d\d)(?:\+|\()?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w])")
-_IP = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
+_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.\w)")
+_IDENTITY = re.compile(r"[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}")
+# Seven to nine digits are personal only in the groups of identity and phone numbers; two
+# years are not.
+_GROUPED = re.compile(
+    r"(?<![\w.,-])(?:[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}|[0-9]{3}([ -])[0-9]{3}\2[0-9]{3}|[0-9]{2,3}([ -])[0-9]{2,3}\3[0-9]{2}\3[0-9]{2}"
+    r"|[0-9]{3}([ -])[0-9]{2}\4[0-9]{3}|[0-9]{1,2}([ -])[0-9]{3}\5[0-9]{4}|[0-9]{3}-[0-9]{4}|[0-9]{2}-[0-9]{7}"
+    r"|(?!(?:1[0-9]|20)[0-9]{2}[ -](?:1[0-9]|20)[0-9]{2})[0-9]{4}[ -][0-9]{4})(?![\w-]|[.,][0-9])"
+)
 
 
 def _pseudo_random(key: bytes, *parts: object) -> int:
@@ -96,7 +104,7 @@ def _luhn(digits: str) -> int:
 
 
 def number_surrogate(key: bytes, text: str) -> tuple[str, str]:
-    """(kind, surrogate) of an IP address, card or phone number, punctuation kept.
+    """(kind, surrogate) of an IP address, card, identity or phone number, punctuation kept.
 
     A card keeps its first digit and passes the check-sum exactly if the original did.  A
     phone number keeps its country code; however it is punctuated, its digits map alike.
@@ -110,6 +118,8 @@ def number_surrogate(key: bytes, text: str) -> tuple[str, str]:
         body = digits[0] + same_shape(key, "card", digits[1:-1])
         check = (int(digits[-1]) - (-_luhn(digits[:-1]) % 10)) % 10
         kind, new = "card", body + str((-_luhn(body) + check) % 10)
+    elif _IDENTITY.fullmatch(text):
+        kind, new = "identity", same_shape(key, "identity", digits)
     else:
         code = len(re.match(r"\+?([0-9]{0,3})(?![0-9])|", text)[1] or "") if "+" in text else 0
         kind, new = "phone", digits[:code] + same_shape(key, "phone", digits[code:])
@@ -145,10 +155,15 @@ def entities(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
     found = []
     if "@" in text:
         found += [(*m.span(), "email", email_surrogate(key, m[0])) for m in _EMAIL.finditer(text)]
-    for m in _NUMBER.finditer(text):
-        digits = sum(c.isdigit() for c in m[0])
-        if _IP.fullmatch(m[0]) or digits >= 10 or m[0][0] in "+(":
-            found.append((*m.span(), *number_surrogate(key, m[0])))
+    addresses = [m for m in _IP.finditer(text) if max(map(int, m[0].split("."))) < 256]
+    found += [(*m.span(), *number_surrogate(key, m[0])) for m in addresses]
+    rest = text
+    if addresses:  # their digits belong to no other number
+        ends = [0, *(at for m in addresses for at in m.span()), len(text)]
+        rest = "".join(text[a:b] if i % 2 == 0 else "_" * (b - a) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)))
+    for m in _NUMBER.finditer(rest):
+        whole = sum(c.isdigit() for c in m[0]) >= 10 or m[0][0] in "+("
+        found += [(*n.span(), *number_surrogate(key, n[0])) for n in ([m] if whole else _GROUPED.finditer(rest, *m.span()))]
     names: set[str] = set()
     for m in _PERSON.finditer(text):
         words, end = [], m.end()

@@ -64,3 +64,13 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert len(all_short) == 2_000
     rows = surrogates.replace_personal_data(spark.createDataFrame([(1, text), (2, None), (3, "plain text 2018-11-01 12:30")], "doc_id long, text string"), KEY).collect()
     assert "Schmidt" not in rows[0].text and rows[1].text == "" and rows[2].text == "plain text 2018-11-01 12:30"
+
+
+def test_short_addresses_and_grouped_numbers_are_replaced():
+    # invented numbers
+    text = "Ping 10.0.0.1, 8.8.8.8 or 10.1.2.34 612 345 678. Id 123-45-6789, call 555-0123 or 12 34 56 78"
+    found = {text[a:b]: kind for a, b, kind, _ in surrogates.entities(text, KEY)}
+    assert found == {
+        "10.0.0.1": "ip", "8.8.8.8": "ip", "10.1.2.34": "ip", "612 345 678": "phone", "123-45-6789": "identity", "555-0123": "phone", "12 34 56 78": "phone"
+    }
+    assert surrogates.entities("1990-2000, 12-05-2018, 2018-11-01, 1234567, 1,234,567 and 3.1415926", KEY) == []
