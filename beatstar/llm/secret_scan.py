@@ -3,8 +3,8 @@
 The values that the rules find are labelled credentials.  For each kind a probabilistic
 automaton is inferred from a bounded number of them: a prefix tree whose states are merged
 while their futures are statistically alike.  Every token that could be a credential is then
-scored, and those as likely as the labelled ones are reported too, with or without a
-telling word before them.
+scored, whole and from each separator in it, and what is as likely as the labelled ones is
+reported too, with or without a telling word before it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_PART = re.compile(r"[A-Za-z0-9+]+(?:=+(?![A-Za-z0-9+]))?")
+LONGEST = 256
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.DOTALL)
 
 
@@ -136,13 +138,25 @@ class FormatAutomaton:
     def accepts(self, value: str) -> bool:
         return self.score(value) >= self.least
 
+    def accepted_end(self, text: str, start: int, ends: set[int]) -> int:
+        """The last of ``ends`` up to which the text from ``start`` is accepted, or -1."""
+        state, total, found = self.start, 0.0, -1
+        for at, symbol in enumerate(map(_symbol, text[start : start + LONGEST]), start + 1):
+            if symbol not in state.next:
+                break
+            total += math.log(state.taken[symbol] / state.passed)
+            state = state.next[symbol]
+            if at in ends and state.ended and (total + math.log(state.ended / state.passed)) / (at - start + 1) >= self.least:
+                found = at
+        return found
+
 
 def labelled(docs: DataFrame, most: int, text_col: str = "text") -> dict[str, list[str]]:
     """At most ``most`` different values of each kind that the rules find, chosen by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches):
-            found = sorted({(kind, value) for text in texts for _, _, kind, value in rule_spans(text, list(_TOKEN.finditer(text))) if 16 <= len(value) <= 256})
+            found = sorted({(kind, value) for text in texts for _, _, kind, value in rule_spans(text, list(_TOKEN.finditer(text))) if 16 <= len(value) <= LONGEST})
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
     values = docs.select(F.lit(0), text_col).mapInArrow(run, "kind string, value string")
@@ -161,13 +175,32 @@ def learn_formats(docs: DataFrame, most: int = 2_000, least: int = 20, text_col:
 
 
 def secret_spans(text: str, formats: list[FormatAutomaton]) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets, by start; learned ones have the kind ``format``."""
+    """(start, end, kind) of all secrets, by start; learned ones have the kind ``format``.
+
+    Parts of a run are scored up to ``LONGEST`` characters, the longest that formats are
+    learned from.
+    """
     tokens = list(_TOKEN.finditer(text))
     spans = [(start, end, kind) for start, end, kind, _ in rule_spans(text, tokens)]
-    for token in tokens:
-        if _MIXED.match(token[0]) and all(end <= token.start() or start >= token.end() for start, end, _ in spans):
-            if any(f.accepts(token[0]) for f in formats):
-                spans.append((*token.span(), "format"))
+    ruled = list(spans)
+    for token in tokens if formats else ():
+        if not _MIXED.match(token[0]):
+            continue
+        near = [(start, end) for start, end, _ in ruled if start < token.end() and end > token.start()]
+        if not near and any(f.accepts(token[0]) for f in formats):
+            spans.append((*token.span(), "format"))
+            continue
+        # A credential may stand behind its name or inside a path.
+        parts = [m.span() for m in _PART.finditer(text, *token.span())]
+        done = token.start()
+        for i, (start, _) in enumerate(parts):
+            if start < done or token.end() - start < 16:
+                continue
+            free = {end for _, end in parts[i : i + LONGEST] if 16 <= end - start <= LONGEST and all(b <= start or a >= end for a, b in near)}
+            end = max((f.accepted_end(text, start, free) for f in formats), default=-1) if free else -1
+            if end > 0 and _MIXED.match(text[start:end]):
+                spans.append((start, end, "format"))
+                done = end
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -49,6 +49,18 @@ def test_learned_formats_find_what_rules_miss(spark):
     assert secret_scan.learn_formats(docs.limit(0)) == []
 
 
+def test_credentials_attached_to_a_name_or_path_are_found():
+    # all credentials here are made up for the test
+    rng = random.Random(6)
+    code = lambda: "".join(rng.choice("ABCDEFGHabcdefgh0123456789") for _ in range(28)) + "x7=="
+    formats = [secret_scan.FormatAutomaton([code() for _ in range(400)])]
+    value = code()
+    for text in (f"aws_secret_access_key={value}", f"client_key={value} next", f"see example.org/files/v1/{value}/list.html", f"client_key={value}/AKIA{'ABCD2345' * 2}"):
+        found = [text[a:b] for a, b, kind in secret_scan.secret_spans(text, formats) if kind == "format"]
+        assert found == [value]
+    assert secret_scan.secret_spans("see example.org/files/2018/11/a-page-about-songs.html", formats) == []
+
+
 def test_surrogates_are_distinct_consistent_and_alike(spark):
     # invented persons and numbers
     text = "Mrs. Anna Schmidt and John Miller: +1 (988) 555-2485, +1 988 555 2485, 42.144.35.254, anna.s@mail.example.com. Schmidt paid 4111 1111 1111 1111. Госпожа Иванова"
