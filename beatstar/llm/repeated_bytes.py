@@ -5,7 +5,7 @@ so equal windows always have equal triggers.  Neighbouring windows with one trig
 phrase.  The corpus is thereby parsed into phrases, and only the dictionary of different
 phrases has to be searched: a phrase that occurred before is removed whole, and different
 phrases around equal triggers are compared through a suffix array of their contents, read
-in corpus order.  Highly repetitive text shrinks to few phrases.
+in corpus order, or by hashes of their windows where they are too many.  Highly repetitive text shrinks to few phrases.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from beatstar.session import materialize, new_work_dir
 LENGTH = 100
 TRIGGER = 24
 HELD_PHRASES = 4 << 20
+MANY_PHRASES = 4096
+SALTS = 32
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,6 +150,29 @@ def repeated_windows(phrases_: list[tuple[int, int, bytes]]) -> Iterator[tuple[i
             yield suffix[1:]
 
 
+def repeated_hashes(around: DataFrame) -> DataFrame:
+    """``doc`` and ``start`` of the windows that occur earlier in one of these phrases.
+
+    Every window is a row known by a 128-bit hash, so no task has to hold the phrases around
+    one trigger, however many there are.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
+                phrases_ = zip(*(rows.column(c).to_pylist() for c in ("doc", "place", "content")), strict=True)
+                found = [(xxhash.xxh3_128_digest(content[i : i + LENGTH]), doc, place // 128 + i) for doc, place, content in phrases_ for i in range(place % 128)]
+                columns = list(zip(*found, strict=True)) or [()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()), strict=True)], names=["window", "doc", "start"])
+
+    windows = around.mapInArrow(hashed, "window binary, doc long, start long")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A window that very many documents share is spread over several tasks.
+    first = first.select("window", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = windows.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    return salted.join(first, ["window", "salt"]).where("doc <> first.doc or start <> first.start").select("doc", "start")
+
+
 def repeated_spans(marks: list[tuple[int, int | None]], windows: list[int]) -> list[tuple[int, int]]:
     """Maximal runs of bytes covered by repeated phrases and windows."""
     covered = [(place // 128, place // 128 + place % 128 - 1 + LENGTH) for place, trigger in marks if trigger is None]
@@ -205,7 +230,10 @@ def remove_repeats(docs: DataFrame, shards: int | None = None, id_col: str = "do
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span_type)), pa.array(kept, pa.binary())], names=["doc", "n_bytes", "spans", "kept"])
 
     span_type = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    around = marked.mapInArrow(contents, "trigger long, doc long, place long, content binary").repartition("trigger").sortWithinPartitions("trigger")
-    windows = around.mapInArrow(search, "doc long, start long").groupBy("doc").agg(F.collect_list("start").alias("windows"))
+    around = marked.mapInArrow(contents, "trigger long, doc long, place long, content binary")
+    many = F.broadcast(marks.where("trigger is not null").groupBy("trigger").agg(F.count("*").alias("n")).where(F.col("n") > MANY_PHRASES).select("trigger"))
+    few = around.join(many, "trigger", "left_anti").repartition("trigger").sortWithinPartitions("trigger")
+    found = few.mapInArrow(search, "doc long, start long").union(repeated_hashes(around.join(many, "trigger", "left_semi")))
+    windows = found.groupBy("doc").agg(F.collect_list("start").alias("windows"))
     done = marked.join(windows, "doc", "left").mapInArrow(cut, "doc long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return done.select(F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), "n_bytes", "spans", "kept")

@@ -31,7 +31,9 @@ def corpus():
     return [None, "", " \n", "one two", "one two", "ab" * 400, "a" * 350, *near, base, base, *other, *(prose(50) for _ in range(30))]
 
 
-def test_repeated_bytes(spark, corpus):
+@pytest.mark.parametrize("many", [2, 4096])
+def test_repeated_bytes(spark, corpus, monkeypatch, many):
+    monkeypatch.setattr(repeated_bytes, "MANY_PHRASES", many)  # triggers with more phrases are searched by hashes
     seen, want = set(), {}
     for i, text in enumerate(corpus):
         data = (text or "").encode()
