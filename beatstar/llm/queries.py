@@ -1,7 +1,8 @@
 """Each operator applied to a folder of tables, with production parameters.
 
-Every function takes a session and the folder that holds ``documents.parquet`` (and
-``benchmark.parquet`` where benchmarks are searched) and returns the full result.
+Every function takes a session and the folder that holds ``documents.parquet`` (or
+``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet`` where those are read) and
+returns the full result.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatstar.llm import bpe_codec, decontaminate, jaccard_join, kneser_ney, line_frequency, packing, repeated_bytes, secret_scan, surrogates, token_counts
+from beatstar.llm import bpe_codec, decontaminate, divergence, jaccard_join, kneser_ney, line_frequency, packing, repeated_bytes, secret_scan, surrogates, token_counts, warc, whitening
 from beatstar.llm.arrow import tokenizer_file
+from beatstar.session import materialize, new_work_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +95,53 @@ def surrogate_texts(spark: SparkSession, tables_dir: str, key: bytes = b"change
     """Every document with its personal data replaced, and what was replaced where."""
     found = surrogates.replace_personal_data(documents(spark, tables_dir), key)
     return found.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "entities", "text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its content's size and digest, and
+    the page that already held the same content."""
+    archives = new_work_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), archives, date="2024-05-01T00:00:00Z")
+    # A revisit has no payload: its headers tell the size and digest of the one it refers to.
+    is_revisit = F.col("type") == "revisit"
+    size = F.when(is_revisit, warc.header_value("header", "Content-Length").cast("long")).otherwise(F.octet_length("payload"))
+    records = warc.read_records(spark, archives).withColumns({
+        "payload_bytes": size.cast("long"),
+        "payload_digest": F.when(is_revisit, F.col("declared_digest")).otherwise(F.col("payload_digest")),
+        "payload": F.when(F.col("type") == "metadata", F.col("payload")),
+    })
+    found = warc.captures(materialize(records, new_work_dir(spark, "records")))
+    page_id = warc.header_value(F.col("metadata")[0]["payload"].cast("string"), "page-id").cast("long")
+    pages = found.select(page_id.alias("page_id"), "response.*")
+    firsts = pages.where("type = 'response'").groupBy("record_id").agg(F.min("page_id").alias("first"))
+    return pages.join(firsts.withColumnRenamed("record_id", "refers_to"), "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first").alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's first 32 principal components scaled to unit variance, a row each.
+
+    Entries are first rounded down to 64ths and shifted to positive whole numbers.
+    """
+    vectors = whitening.usable(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("embedding"))
+    model = whitening.fit(vectors, most=32)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    rows = whitening.transform(vectors, model).select("vec_id", whitening.squared_deviation(model).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in word use, and the 50 terms that each
+    source uses more than its language does."""
+    return divergence.audit(documents(spark, tables_dir), least_docs=30, most=50)
