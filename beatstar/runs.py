@@ -36,7 +36,7 @@ from beatstar.operators import (
     staging,
     warehouse,
 )
-from beatstar.plans import erasure, lake_jobs, warehouse_jobs
+from beatstar.plans import erasure, lake_jobs, lake_versions, warehouse_jobs
 from beatstar.session import materialize, new_work_dir, use_utc
 from beatstar.sinks import datasets
 from beatstar.sinks.warehouse_tables import Warehouse
@@ -284,11 +284,20 @@ def lake_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the lake, then erase every user who cancelled; rows removed and kept per dataset."""
     log, out = listen_log(spark, tables_dir), _lake_out(spark, "erase-users")
-    lake_jobs.lake_etl(spark, song_feed(spark, tables_dir), log, out)
+    lake_versions.add_version(spark, song_feed(spark, tables_dir), log, out)
     cancelled = log.where(F.col("page") == listening.CANCEL_PAGE).select("userId")
     return erasure.erase_users(spark, out, log, cancelled)
 
 
+def lake_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the lake for each log folder with all earlier ones; rows of every version, read back."""
+    log, songs, out = listen_log(spark, tables_dir), song_feed(spark, tables_dir), _lake_out(spark, "lake-as-of")
+    folder = F.regexp_replace("file_path", "/[^/]*$", "")
+    for i, (last,) in enumerate(log.select(folder.alias("folder")).distinct().orderBy("folder").collect()):
+        lake_versions.add_version(spark, songs, log.where(folder <= last), out, same_songs=i > 0)
+    return lake_versions.version_counts(spark, out)
+
+
 def write_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the users dimension unpartitioned and return what reads back."""
     path = new_work_dir(spark, "users") + "/users"
