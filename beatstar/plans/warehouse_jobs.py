@@ -51,6 +51,12 @@ def stage_songs(wh: Warehouse, songs: DataFrame, quarantine_path: str | None = N
     _stage(wh, "staging_songs", c, staging.staged_songs(c), quarantine_path)
 
 
+def with_reasons(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with a ``_reason`` column: NULL when the line can be staged."""
+    unparsed = F.when(F.col("outcome") != "ok", F.col("outcome"))
+    return parsed.withColumn("_reason", F.coalesce(unparsed, staging.event_reason()))
+
+
 def stage_lines(wh: Warehouse, lines: DataFrame, prefix: str, quarantine_path: str | None = None) -> None:
     """Replace staging_events with the raw JSON lines of every file whose path starts with ``prefix``.
 
@@ -61,24 +67,22 @@ def stage_lines(wh: Warehouse, lines: DataFrame, prefix: str, quarantine_path: s
     # Stored, because the conversion reads every parsed field several times and Spark would
     # otherwise parse the line anew for each.
     with work_copy(parsed, "parsed-lines") as stored:
-        unparsed = F.when(F.col("outcome") != "ok", F.col("outcome"))
-        classified = stored.withColumn("_reason", F.coalesce(unparsed, staging.event_reason()))
+        classified = with_reasons(stored)
         _stage(wh, "staging_events", classified, staging.staged_events(classified), quarantine_path)
 
 
 def _load_checked(wh: Warehouse, table: str, rows: DataFrame, rejects_root: str, dimension: bool) -> None:
     """Load the rows that satisfy the table's NOT NULL rules and write the others to rejects.
 
-    Both outputs read one stored copy of the query's result, so the (possibly expensive)
-    query runs a single time.
+    The rules concern columns of the play or record itself, so the query for the rejects
+    filters its input first: it joins and sorts only the few rows that break a rule.
     """
-    with work_copy(rows, f"load-{table}") as stored:
-        ok, bad = quality.split_not_null(stored, table)
-        bad.write.mode("error").parquet(f"{rejects_root.rstrip('/')}/{table}")
-        if dimension:
-            wh.load_dimension(table, ok, "truncate")
-        else:
-            wh.load_fact(table, ok)
+    ok, bad = quality.split_not_null(rows, table)
+    bad.write.mode("error").parquet(f"{rejects_root.rstrip('/')}/{table}")
+    if dimension:
+        wh.load_dimension(table, ok, "truncate")
+    else:
+        wh.load_fact(table, ok)
 
 
 def load_star(wh: Warehouse, rejects_root: str) -> None:

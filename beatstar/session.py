@@ -61,12 +61,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def work_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """``df`` stored in a fresh work folder, which is removed at the end of the block."""
+def work_copy(df: DataFrame, name: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``df`` stored in a fresh work folder, which is removed at the end of the block.
+
+    ``reader`` is the session that reads the copy, by default that of ``df``.
+    """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     try:
-        yield materialize(df, path)
+        stored = materialize(df, path)
+        yield reader.read.schema(df.schema).parquet(path) if reader else stored
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
