@@ -20,7 +20,7 @@ from beatstar.functions.calendar import (
     floor_div,
     utc_date,
 )
-from beatstar.functions.keys import listener_key, user_id_long
+from beatstar.functions.keys import listener_key, strip_blanks, user_id_long
 from beatstar.operators.core import PLAY_PAGE, distinct_events, filter_plays
 from beatstar.session import materialize, new_work_dir
 from beatstar.operators.lake import LAKE_SONGPLAYS_WITHOUT_ID_SQL
@@ -125,7 +125,7 @@ def session_rows(log: DataFrame, keep_repeats: bool = False) -> DataFrame:
     ``keep_repeats`` saves the shuffle of whole rows for callers that use no counts.
     """
     ev = (log if keep_repeats else distinct_events(log)).where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
-    ev = ev.withColumn("user_id", F.regexp_replace("userId", r"^\s+|\s+$", ""))
+    ev = ev.withColumn("user_id", strip_blanks("userId"))
     out = ev.groupBy(F.col("sessionId").alias("session_id"), "user_id").agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
@@ -202,7 +202,12 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
 # --- subscription levels -----------------------------------------------------
 
 def users_level_history(log: DataFrame) -> DataFrame:
-    """Validity intervals of each user's level: one row per maximal run of equal levels.
+    """Validity intervals of each user's level: one row per maximal run of equal levels."""
+    return level_runs(log).drop("run")
+
+
+def level_runs(log: DataFrame) -> DataFrame:
+    """The level history with ``run``, which numbers a user's intervals: two can begin at once.
 
     Events are ordered per user by (ts, itemInSession, level).  As in
     ``sessionize_by_gap`` the order is set within (user, hour) buckets and buckets
@@ -244,7 +249,7 @@ def users_level_history(log: DataFrame) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy("_run")
     runs = runs.withColumn("_to", F.lead("_from").over(w))
     return runs.select(
-        "user_id", "level",
+        "user_id", F.col("_run").alias("run"), "level",
         epoch_ms_to_timestamp("_from").alias("valid_from"),
         epoch_ms_to_timestamp("_to").alias("valid_to"),
         F.col("_to").isNull().alias("is_current"),
@@ -252,10 +257,10 @@ def users_level_history(log: DataFrame) -> DataFrame:
     )
 
 
-def level_conversions(history: DataFrame) -> DataFrame:
+def level_conversions(level_runs: DataFrame) -> DataFrame:
     """Per UTC month of change: upgrades (free to paid), downgrades and users changing."""
-    w = Window.partitionBy("user_id").orderBy("valid_from")
-    ch = history.withColumn("_prev", F.lag("level").over(w)).where(F.col("_prev").isNotNull())
+    w = Window.partitionBy("user_id").orderBy("run")
+    ch = level_runs.withColumn("_prev", F.lag("level").over(w)).where(F.col("_prev").isNotNull())
     ms = F.unix_millis("valid_from")
     cal = calendar_columns(ms)
     ch = ch.withColumn("year", cal["year"]).withColumn("month", cal["month"])
@@ -485,7 +490,10 @@ def user_retention_cohorts(log: DataFrame, weeks=RETENTION_WEEKS) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         *[F.count_if(F.col("_n") == n).alias(f"_w{n}") for n in weeks],
     )
-    return out.select("cohort_week", "users", *[(F.col(f"_w{n}") / F.col("users")).alias(f"week_{n}") for n in weeks])
+    # A week that the log doesn't reach yet is unknown, not empty.
+    out = out.crossJoin(F.broadcast(active.agg(F.max("week").alias("_last"))))
+    reached = lambda n: F.date_add("cohort_week", 7 * n) <= F.col("_last")
+    return out.select("cohort_week", "users", *[F.when(reached(n), F.col(f"_w{n}") / F.col("users")).alias(f"week_{n}") for n in weeks])
 
 
 USER_RETENTION_COHORTS_SQL = f"""
@@ -495,9 +503,13 @@ WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts *
      r AS (SELECT f.cohort_week, a.user_id, CAST(date_diff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS n
            FROM a JOIN f USING (user_id))
 SELECT cohort_week, count(DISTINCT user_id) AS users,
-       (count(*) FILTER (WHERE n = 1))::DOUBLE / count(DISTINCT user_id) AS week_1,
-       (count(*) FILTER (WHERE n = 2))::DOUBLE / count(DISTINCT user_id) AS week_2,
-       (count(*) FILTER (WHERE n = 4))::DOUBLE / count(DISTINCT user_id) AS week_4,
-       (count(*) FILTER (WHERE n = 8))::DOUBLE / count(DISTINCT user_id) AS week_8
+       CASE WHEN cohort_week + 7 <= (SELECT max(week) FROM a)
+            THEN (count(*) FILTER (WHERE n = 1))::DOUBLE / count(DISTINCT user_id) END AS week_1,
+       CASE WHEN cohort_week + 14 <= (SELECT max(week) FROM a)
+            THEN (count(*) FILTER (WHERE n = 2))::DOUBLE / count(DISTINCT user_id) END AS week_2,
+       CASE WHEN cohort_week + 28 <= (SELECT max(week) FROM a)
+            THEN (count(*) FILTER (WHERE n = 4))::DOUBLE / count(DISTINCT user_id) END AS week_4,
+       CASE WHEN cohort_week + 56 <= (SELECT max(week) FROM a)
+            THEN (count(*) FILTER (WHERE n = 8))::DOUBLE / count(DISTINCT user_id) END AS week_8
 FROM r GROUP BY cohort_week
 """

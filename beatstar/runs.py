@@ -193,7 +193,7 @@ def users_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listening.level_conversions(users_level_history(spark, tables_dir))
+    return listening.level_conversions(listening.level_runs(listen_log(spark, tables_dir)))
 
 
 def churned_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,16 +426,18 @@ def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the declared constraints in the warehouse tables as built."""
-    events, songs = staged_events(spark, tables_dir), staged_songs(spark, tables_dir)
-    fact = warehouse.wh_songplays(events, songs)
-    return quality.check_constraints({
-        "songplays": fact,
+    """Violations of the declared constraints in the warehouse tables as built, each stored once."""
+    root = new_work_dir(spark, "constraints")
+    events = materialize(staged_events(spark, tables_dir), f"{root}/events")
+    songs = materialize(staged_songs(spark, tables_dir), f"{root}/staged")
+    fact = materialize(warehouse.wh_songplays(events, songs), f"{root}/songplays")
+    dimensions = {
         "users": warehouse.wh_users(events),
         "songs": warehouse.wh_songs(songs),
         "artists": warehouse.wh_artists(songs),
         "time": warehouse.wh_time(fact),
-    })
+    }
+    return quality.check_constraints({"songplays": fact} | {t: materialize(rows, f"{root}/{t}") for t, rows in dimensions.items()})
 
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from beatstar.operators import dimensions, listening
-from tests.rows import log_frame
+from beatstar.operators import dimensions, lake, listening
+from tests.rows import log_frame, song_frame
 
 MIN = 60_000
 T0 = 1541106000000  # 2018-11-01 21:00:00 UTC, made up
@@ -60,3 +60,24 @@ def test_hot_user_is_split_over_buckets(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan and "_bucket" in plan
     assert df.agg(F.sum("events")).first()[0] == 300 and df.count() == 1
+
+
+def test_level_changes_at_one_instant_keep_their_order(spark):
+    # made-up user who changes to paid and back within one millisecond
+    levels = ["free", "paid", "free", "paid"]
+    log = log_frame(spark, [dict(ts=T0, level=lv, itemInSession=i, page="Home") for i, lv in enumerate(levels)])
+    runs = listening.level_runs(log)
+    for shuffled in (runs.orderBy("level"), runs.orderBy(F.desc("level")), runs.orderBy(F.desc("run"))):
+        assert [tuple(r)[2:] for r in listening.level_conversions(shuffled).collect()] == [(2, 1, 1)]
+
+
+def test_user_ids_of_sessions_lose_all_surrounding_space(spark):
+    log = log_frame(spark, [dict(ts=T0, userId="\u00a05"), dict(ts=T0 + 1, userId="5\u2003"), dict(ts=T0 + 2, userId="5")])
+    assert [(r.user_id, r.events) for r in listening.session_summary(log).collect()] == [("5", 3)]
+
+
+def test_songs_come_sorted_by_year_and_artist(spark):
+    keys = [(2001, "b"), (None, "a"), (0, "é"), (2001, "B"), (0, "z"), (1999, "c"), (None, "B"), (0, "a")]
+    songs = lake.lake_songs(song_frame(spark, [dict(song_id=str(i), year=y, artist_id=a) for i, (y, a) in enumerate(keys)]).repartition(5))
+    expected = sorted(keys, key=lambda k: (k[0] is not None, k[0], k[1].encode()))
+    assert [(r.year, r.artist_id) for r in lake.sort_songs(songs).collect()] == expected

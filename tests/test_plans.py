@@ -42,3 +42,10 @@ def test_fact_runs_in_generated_code(spark, small):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final and "*(" in final
+
+
+def test_constraints_are_checked_on_stored_tables(spark, small):
+    """One scan for a table's rules and one for its key, no join and no feed."""
+    p = plan(runs.check_constraints(spark, small))
+    assert p.count("FileScan parquet") <= 10
+    assert "Join" not in p and "listen_log" not in p and "song_feed" not in p
