@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatstar.functions.calendar import (
+    MS_PER_DAY,
     MS_PER_HOUR,
     calendar_columns,
     epoch_ms_to_timestamp,
@@ -288,6 +289,30 @@ def churned_users(log: DataFrame) -> DataFrame:
     )
 
 
+def time_to_cancel(log: DataFrame) -> DataFrame:
+    """Survival curve of each starting level: the share of users who stay beyond so many days.
+
+    Users who have not cancelled count as at risk for as long as they can be followed, which
+    is up to the log's last event.  One row for each number of whole days after which somebody
+    cancelled.  The log is reduced to one row a user, and then to one a level and day.
+    """
+    ev = user_events(log).select("user_id", "ts", "page", "level")
+    users = ev.groupBy("user_id").agg(
+        F.max(F.struct((-F.col("ts")).alias("back"), "level")).alias("_start"),
+        F.min(F.when(F.col("page") == CANCEL_PAGE, F.col("ts"))).alias("_cancel"),
+    )
+    last = F.broadcast(ev.agg(F.max("ts").alias("_last")))
+    start = -F.col("_start.back")
+    days = floor_div(F.coalesce("_cancel", "_last") - start, MS_PER_DAY).cast("int")
+    by_day = users.crossJoin(last).groupBy(F.col("_start.level").alias("level"), days.alias("days")).agg(
+        F.count("*").alias("_users"), F.count("_cancel").alias("cancelled")
+    )
+    of_level = Window.partitionBy("level")
+    risk = by_day.withColumn("at_risk", F.sum("_users").over(of_level.orderBy(F.desc("days")))).where("cancelled > 0")
+    surviving = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(of_level.orderBy("days"))
+    return risk.select("level", "days", "at_risk", "cancelled", surviving.alias("surviving"))
+
+
 def upgrade_funnel(log: DataFrame) -> DataFrame:
     """Users who viewed the upgrade page, then submitted an upgrade, then played on paid.
 
@@ -513,3 +538,18 @@ SELECT cohort_week, count(DISTINCT user_id) AS users,
             THEN (count(*) FILTER (WHERE n = 8))::DOUBLE / count(DISTINCT user_id) END AS week_8
 FROM r GROUP BY cohort_week
 """
+
+
+# --- time to cancel ------------------------------------------------------------------
+
+TIME_TO_CANCEL_SQL = f"""
+WITH u AS (SELECT user_id, min(ts) AS s, max(level) FILTER (WHERE ts = first_ts) AS level,
+                  min(ts) FILTER (WHERE page = 'Cancellation Confirmation') AS c
+           FROM (SELECT *, min(ts) OVER (PARTITION BY user_id) AS first_ts FROM {USER_EVENTS_SQL}) GROUP BY user_id),
+     d AS (SELECT level, c IS NOT NULL AS gone,
+                  CAST((coalesce(c, (SELECT max(ts) FROM {USER_EVENTS_SQL})) - s) // 86400000 AS INTEGER) AS days FROM u),
+     r AS (SELECT level, days, (SELECT count(*) FROM d o WHERE o.level = d.level AND o.days >= d.days) AS at_risk,
+                  count(*) AS cancelled
+           FROM d WHERE gone GROUP BY level, days)
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY level ORDER BY days) AS surviving FROM r
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from beatstar import schemas
 from beatstar.operators import quality, staging, warehouse
 from beatstar.session import work_copy
+from beatstar.sinks.versions import Versions
 from beatstar.sinks.warehouse_tables import Warehouse
 from beatstar.sources import log_lines
 
@@ -217,36 +218,36 @@ def initial_fact(plays: DataFrame, staging_songs: DataFrame) -> DataFrame:
     return warehouse.match_staged_plays(plays, staging_songs)
 
 
-def store_fact(matched: DataFrame, matched_path: str, pending_path: str) -> None:
+def store_fact(matched: DataFrame, root: str) -> None:
     """Store a matched fact in two parts: the rows with a song (only ever appended to)
     and the staged plays without one, from which the NULL-song rows are formed."""
-    warehouse.fact_rows(matched.where(F.col("song_id").isNotNull())).write.mode("error").parquet(matched_path)
-    warehouse.unmatched_plays(matched).write.mode("error").parquet(pending_path)
+    with Versions(matched.sparkSession, root).run() as run:
+        warehouse.fact_rows(matched.where(F.col("song_id").isNotNull())).write.parquet(run.path("songplays"))
+        warehouse.unmatched_plays(matched).write.parquet(run.path("pending"))
+        run.append("songplays")
+        run.replace("pending")
 
 
-def read_fact(spark: SparkSession, matched_path: str, pending_path: str) -> DataFrame:
+def _pending(spark: SparkSession, root: str) -> DataFrame:
+    return Versions(spark, root).read("pending", schemas.warehouse_schema("staging_events"))
+
+
+def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact: rows with a song plus one NULL-song row per pending play."""
-    matched = spark.read.schema(schemas.warehouse_schema("songplays")).parquet(matched_path)
-    pending = spark.read.parquet(pending_path)
-    unmatched = warehouse.fact_rows(
-        pending.withColumn("song_id", F.lit(None).cast("string")).withColumn("artist_id", F.lit(None).cast("string"))
-    )
-    return matched.unionByName(unmatched)
+    matched = Versions(spark, root).read("songplays", schemas.warehouse_schema("songplays"))
+    nothing = {c: F.lit(None).cast("string") for c in ("song_id", "artist_id")}
+    return matched.unionByName(warehouse.fact_rows(_pending(spark, root).withColumns(nothing)))
 
 
-def rematch_pending(spark: SparkSession, matched_path: str, pending_path: str, new_pending_path: str,
-                    staging_songs: DataFrame, work_path: str) -> int:
-    """Update only the fact rows without a song after the catalog grew.
+def rematch_pending(spark: SparkSession, root: str, staging_songs: DataFrame) -> int:
+    """Update only the fact rows without a song after the catalog grew; returns how many plays
+    were newly matched.
 
-    The pending plays are matched again; their new matches are appended to the
-    rows-with-song part (which is never rewritten), and the plays that still match
-    nothing become the new pending version at ``new_pending_path``.  Returns the
-    number of plays newly matched.
+    New matches join the rows with a song, which are never rewritten, and the plays that
+    still match nothing take the place of the pending ones.  Both happen at once, so a job
+    that fails is simply run again.
     """
-    pending = spark.read.parquet(pending_path)
-    rematched = warehouse.match_staged_plays(pending, staging_songs)
-    rematched.write.mode("error").parquet(work_path)
-    rematched = spark.read.parquet(work_path)
-    warehouse.fact_rows(rematched.where(F.col("song_id").isNotNull())).write.mode("append").parquet(matched_path)
-    warehouse.unmatched_plays(rematched).write.mode("error").parquet(new_pending_path)
-    return pending.count() - spark.read.parquet(new_pending_path).count()
+    pending = _pending(spark, root)
+    with work_copy(warehouse.match_staged_plays(pending, staging_songs), "rematched") as matched:
+        store_fact(matched, root)
+    return pending.count() - _pending(spark, root).count()

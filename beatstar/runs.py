@@ -20,6 +20,7 @@ from beatstar.operators import (
     accounts,
     approx,
     artists,
+    audience,
     core,
     dimensions,
     graph,
@@ -29,11 +30,13 @@ from beatstar.operators import (
     models,
     monitoring,
     payouts,
+    playlists,
     quality,
     reconcile,
     similarity,
     spelling,
     staging,
+    trends,
     warehouse,
 )
 from beatstar.plans import erasure, lake_jobs, lake_versions, warehouse_jobs
@@ -504,11 +507,10 @@ def rematch_unmatched_plays(spark: SparkSession, tables_dir: str, cutoff: str =
     songs = song_feed(spark, tables_dir)
     plays = warehouse.staged_plays(staged_events(spark, tables_dir))
     older = staging.stage_songs(songs.where(F.col("file_path") < cutoff))[0]
-    warehouse_jobs.store_fact(warehouse_jobs.initial_fact(plays, older), f"{root}/fact", f"{root}/pending-1")
+    warehouse_jobs.store_fact(warehouse_jobs.initial_fact(plays, older), root)
     grown = staging.stage_songs(songs)[0]
-    warehouse_jobs.rematch_pending(spark, f"{root}/fact", f"{root}/pending-1", f"{root}/pending-2", grown,
-                                   f"{root}/rematched")
-    return warehouse_jobs.read_fact(spark, f"{root}/fact", f"{root}/pending-2")
+    warehouse_jobs.rematch_pending(spark, root, grown)
+    return warehouse_jobs.read_fact(spark, root)
 
 
 def users_latest_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -570,6 +572,36 @@ def suggest_catalog_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.suggest_catalog_matches(unmatched_plays_report(spark, tables_dir), song_feed(spark, tables_dir))
 
 
+def listener_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment of every listener, and what sets it apart."""
+    return audience.listener_segments(lake_songplays(spark, tables_dir), song_feed(spark, tables_dir))
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners that any two widely heard artists share, estimated."""
+    return audience.audience_overlap(lake_songplays(spark, tables_dir))
+
+
+def songs_heard_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of three or more songs that share sessions, and how the others point to each."""
+    return playlists.songs_heard_together(lake_songplays(spark, tables_dir))
+
+
+def frequent_song_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs that many sessions play in the same order."""
+    return playlists.frequent_song_sequences(lake_songplays(spark, tables_dir))
+
+
+def play_trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a song's daily plays changed to a new level."""
+    return trends.play_trend_breaks(lake_songplays(spark, tables_dir))
+
+
+def time_to_cancel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long users stay before they cancel, by the level they started on."""
+    return listening.time_to_cancel(listen_log(spark, tables_dir))
+
+
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly first-play cohorts and the share of each still playing 1, 2, 4 and 8 weeks later."""
     return listening.user_retention_cohorts(listen_log(spark, tables_dir))

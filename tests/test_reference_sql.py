@@ -53,6 +53,7 @@ CASES = {
     "session_summary": (runs.session_summary, listening.SESSION_SUMMARY_SQL),
     "sessionize_by_gap": (runs.sessionize_by_gap, listening.SESSIONIZE_BY_GAP_SQL),
     "users_level_history": (runs.users_level_history, listening.USERS_LEVEL_HISTORY_SQL),
+    "time_to_cancel": (runs.time_to_cancel, listening.TIME_TO_CANCEL_SQL),
     "level_conversions": (runs.level_conversions, listening.LEVEL_CONVERSIONS_SQL),
     "churned_users": (runs.churned_users, listening.CHURNED_USERS_SQL),
     "upgrade_funnel": (runs.upgrade_funnel, listening.UPGRADE_FUNNEL_SQL),
