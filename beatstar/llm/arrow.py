@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 20
 CACHE_WORDS = 300_000
@@ -38,6 +40,21 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chars: int = CHUNK_CHARS) ->
             yield batch.column(0).slice(start), texts[start:]
 
 
+_kept: dict[object, object] = {}
+
+
+def keep_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What an operator reuses between tasks, such as a cache of words.
+
+    A worker keeps one such thing: it serves many operators in turn, and what an earlier one
+    left would fill its memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class WordHashes(dict):
     """64-bit hashes of words, kept while they fit."""
 
@@ -48,7 +65,30 @@ class WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
 def word_hashes() -> WordHashes:
     """The worker's own cache."""
-    return WordHashes()
+    return keep_in_worker("word hashes", WordHashes)
+
+
+BITMAP_BITS = 1 << 27
+
+
+def mostly_among(rows: DataFrame, key_col: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``key_col`` is in the only column of ``wanted``, and few others.
+
+    For large rows that a join would shuffle only to drop most of them.  A bitmap of the wanted
+    keys' hashes, 16 MB whatever their number, goes to all tasks instead.
+    """
+    bit = F.pmod(F.xxhash64(wanted.columns[0]), F.lit(BITMAP_BITS))
+    mask = F.bit_or(F.expr("shiftleft(1L, int(bit & 63))"))
+    words = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(mask.alias("mask")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS >> 6, np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("mask").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def marked(bits):  # unannotated: pandas is only needed in the workers
+        at = bits.to_numpy()
+        return type(bits)((shared.value[at >> 6] >> (at & 63)) % 2 != 0)
+
+    return rows.where(marked(F.pmod(F.xxhash64(key_col), F.lit(BITMAP_BITS))))

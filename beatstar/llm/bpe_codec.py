@@ -9,7 +9,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatstar.llm.arrow import text_chunks
+from beatstar.llm.arrow import keep_in_worker, text_chunks
 from beatstar.llm.pretokens import pretoken_starts
 
 CACHE_ENTRIES = 300_000
@@ -31,16 +30,40 @@ def share_ranks(spark: SparkSession, ranks_path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
+
+
+class TokenBytes:
+    """The bytes of every token, which is all that decoding needs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {i: token for token, i in ranks.items()}
+        parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.lengths = np.array(list(map(len, parts)), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(parts), np.uint8)
+
+    def ends(self, ids: bytes) -> bytes:
+        """Where each token ends in the text, as little-endian uint32."""
+        return np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
+
+    def decode(self, ids: bytes, ends: bytes) -> bytes:
+        """The text: the retained ends give every token's place, so all are copied at once."""
+        tokens, stops = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
+        lengths = np.diff(stops, prepend=0)
+        source = np.repeat(self.starts[tokens] - (stops - lengths), lengths)
+        source += np.arange(len(source))
+        return self.bytes[source].tobytes()
+
+
 class Merger(dict):
     """Maps each pre-token seen so far to its ids as little-endian uint32 bytes."""
 
     def __init__(self, rank_file: bytes):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        tokens = {i: token for token, i in self.ranks.items()}
-        self.size = max(tokens) + 1
-        self.lengths = np.array([len(tokens.get(i, b"")) for i in range(self.size)], np.int64)
-        self.token_starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
-        self.token_bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(self.size)), np.uint8)
+        self.ranks = read_ranks(rank_file)
+        self.tokens = TokenBytes(self.ranks)
+        self.size = len(self.tokens.lengths)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
         pairs = [
             (left * self.size + right, rank)
@@ -138,9 +161,8 @@ class Merger(dict):
         return out
 
 
-@lru_cache(maxsize=2)
 def _merger(rank_file: bytes) -> Merger:
-    return Merger(rank_file)
+    return keep_in_worker(("merger", rank_file), lambda: Merger(rank_file))
 
 
 def encode_texts(merger: Merger, texts: list[str]) -> list[bytes]:
@@ -154,50 +176,36 @@ def encode_texts(merger: Merger, texts: list[str]) -> list[bytes]:
     return [b"".join(ids[a + 1 : b]) for a, b in zip([-1, *closing], closing, strict=False)]
 
 
-def encode(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text.
 
     Returns ``id_col``, ``n_tokens`` (long), ``token_ids`` (binary, little-endian uint32)
     and ``token_ends`` (binary, little-endian uint32: the byte of the UTF-8 text at which
-    each token ends, so any span of tokens maps back to its text).  A null or empty text
-    has no tokens; repeated rows are encoded each.
+    each token ends, so any span of tokens maps back to its text).  With ``decoded`` there is
+    also that column: the bytes that the ids decode to, made in the same pass.  A null or empty
+    text has no tokens; repeated rows are encoded each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(ranks.value)
         for ids, texts in text_chunks(batches):
             encoded = encode_texts(merger, texts)
-            ends = [np.cumsum(merger.lengths[np.frombuffer(e, "<u4")]).astype("<u4").tobytes() for e in encoded]
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(e) // 4 for e in encoded], pa.int64()), pa.array(encoded, pa.binary()), pa.array(ends, pa.binary())],
-                names=[id_col, "n_tokens", "token_ids", "token_ends"],
-            )
+            ends = list(map(merger.tokens.ends, encoded))
+            columns = [encoded, ends, *([list(map(merger.tokens.decode, encoded, ends))] if decoded else [])]
+            yield pa.RecordBatch.from_arrays([ids, pa.array([len(e) // 4 for e in encoded], pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names=names)
 
+    names = [id_col, "n_tokens", "token_ids", "token_ends", *(["decoded"] if decoded else [])]
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, n_tokens long, token_ids binary, token_ends binary"
+    schema = f"`{id_col}` {id_type}, n_tokens long, " + ", ".join(f"{name} binary" for name in names[2:])
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
 def decode(token_ids: str | Column, token_ends: str | Column, ranks: Broadcast) -> Column:
-    """The UTF-8 bytes that ``token_ids`` stand for; null for null.
-
-    The retained offsets give every token's place in the output, so all tokens of a
-    document are copied at once.
-    """
+    """The UTF-8 bytes that stored ``token_ids`` stand for; null for null."""
 
     @F.pandas_udf("binary")
     def run(ids_column, ends_column):  # unannotated: pandas is only needed in the workers
-        merger = _merger(ranks.value)
-        out = []
-        for ids, ends in zip(ids_column, ends_column, strict=True):
-            if ids is None:
-                out.append(None)
-                continue
-            tokens, stops = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
-            lengths = np.diff(stops, prepend=0)
-            source = np.repeat(merger.token_starts[tokens] - (stops - lengths), lengths)
-            source += np.arange(len(source))
-            out.append(merger.token_bytes[source].tobytes())
-        return type(ids_column)(out, dtype=object)
+        tokens = keep_in_worker(("tokens", ranks.value), lambda: TokenBytes(read_ranks(ranks.value)))
+        return type(ids_column)([None if ids is None else tokens.decode(ids, ends) for ids, ends in zip(ids_column, ends_column, strict=True)], dtype=object)
 
     return run(token_ids, token_ends)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from beatstar.llm.arrow import text_chunks, word_hashes
+from beatstar.llm.arrow import mostly_among, text_chunks, word_hashes
 from beatstar.operators.components import connected_components
 from beatstar.session import materialize, new_work_dir
 
@@ -219,7 +219,7 @@ def _classes(docs: DataFrame, threshold: float, recall: float, id_col: str, text
         F.concat_ws(":", F.to_json("component"), F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
     )
-    candidates = docs.join(cells, "doc")
+    candidates = mostly_among(docs, "doc", members.select("doc")).join(cells, "doc")
     verified = materialize(verify(candidates, threshold), new_work_dir(spark, "verified"))
 
     classes = connected_components(verified.select("doc", "linked")).withColumnRenamed("node", "doc")

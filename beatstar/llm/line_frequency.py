@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatstar.llm import jaccard_join
-from beatstar.llm.arrow import text_chunks
+from beatstar.llm.arrow import mostly_among, text_chunks
 from beatstar.session import materialize, new_work_dir
 
 WORD_GAPS = " \t\n\x0b\x0c\r"
@@ -93,8 +93,10 @@ def shared_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id", t
     frequent = lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
     hits = materialize(lines.join(frequent, ["host", "line"]), new_work_dir(spark, "frequent-lines"))
 
-    # Near copies share their lines as copies do, so each class counts once.
-    classes = jaccard_join.join(docs, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("doc"), "class_id").distinct()
+    # Near copies share their lines as copies do, so each class counts once.  Only documents with
+    # such lines matter, and their near copies have the lines too.
+    concerned = mostly_among(docs, id_col, hits.select("doc").distinct())
+    classes = jaccard_join.join(concerned, id_col=id_col, text_col=text_col).select(F.col(id_col).alias("doc"), "class_id").distinct()
     counted = hits.select("host", "line", "doc").join(classes, "doc").select("host", "line", "class_id").distinct()
     boilerplate = counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_docs).select("host", "line")
     return hits.join(boilerplate, ["host", "line"]).groupBy("doc").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))

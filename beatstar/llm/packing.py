@@ -7,6 +7,7 @@ leaves the least room.  Documents longer than a sequence are split, and nothing
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,11 +17,13 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from beatstar.llm import bpe_codec
 from beatstar.llm.arrow import text_chunks
 
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL_TOKENS = 4 << 20
+LONG_GAP = 50_000
 
 
 class CapacityTree:
@@ -76,6 +79,13 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _token_ids(text: str, rank_file: bytes) -> np.ndarray:
+    """Ids by the library.  Its pattern search fails on very long gaps; such texts take the encoder without one."""
+    if len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+        return np.frombuffer(bpe_codec.encode_texts(bpe_codec.Merger(rank_file), [text])[0], "<u4")
+    return _encoding(rank_file).encode_to_numpy(text, disallowed_special=())
+
+
 def pack(docs: DataFrame, ranks: Broadcast, end_id: int, length: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per packed sequence of ``length`` tokens.
 
@@ -100,12 +110,11 @@ def pack(docs: DataFrame, ranks: Broadcast, end_id: int, length: int = 4096, id_
         return pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
         held, size = [], 0
         for ids, texts in text_chunks(batches):
             types[3] = pa.list_(ids.type)
             for doc, text in zip(ids.to_pylist(), texts, strict=True):
-                tokens = np.append(encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(end_id))
+                tokens = np.append(_token_ids(text, ranks.value), np.uint32(end_id))
                 held.append((doc, tokens))
                 size += len(tokens)
             if size > POOL_TOKENS:

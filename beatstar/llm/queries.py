@@ -27,12 +27,12 @@ def piece_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
     ranks = bpe_codec.share_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe_codec.encode(documents(spark, tables_dir), ranks)
+    encoded = bpe_codec.encode(documents(spark, tables_dir), ranks, decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode("token_ids", "token_ends", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -129,7 +129,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vectors.select("vec_id", whole.alias("embedding"))
     model = whitening.fit(vectors, most=32)
     shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
-    rows = whitening.transform(vectors, model).select("vec_id", whitening.squared_deviation(model).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    found = whitening.transform(vectors, model).withColumn("deviation", whitening.squared_deviation(model))
+    rows = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return rows.select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

@@ -31,13 +31,13 @@ def docs(spark, texts):
 def test_byte_level_ids_equal_the_library_and_decode(spark, docs, texts):
     ranks = bpe_codec.share_ranks(spark, tokenizer_file(RANKS))
     library = packing._encoding(ranks.value)
-    rows = bpe_codec.encode(docs, ranks).withColumn("back", bpe_codec.decode("token_ids", "token_ends", ranks)).collect()
+    rows = bpe_codec.encode(docs, ranks, decoded=True).withColumn("back", bpe_codec.decode("token_ids", "token_ends", ranks)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
         ids = np.frombuffer(row.token_ids, "<u4").tolist()
         assert ids == library.encode_ordinary(text)
-        assert row.n_tokens == len(ids) and bytes(row.back) == text.encode()
+        assert row.n_tokens == len(ids) and bytes(row.back) == bytes(row.decoded) == text.encode()
 
 
 def test_piece_counts_equal_the_library(docs, texts):
@@ -83,3 +83,16 @@ def test_empty_table(spark, docs):
     assert bpe_codec.encode(none, ranks).count() == 0
     assert packing.pack(none, ranks, end_id=0).count() == 0
     assert token_counts.count_tokens(none, tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_a_text_with_millions_of_spaces_is_packed(spark):
+    ranks = bpe_codec.share_ranks(spark, tokenizer_file(RANKS))
+    text = "one" + " " * 2_000_000 + "two"
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks, end_id=50_256).collect()
+    ids = np.concatenate([np.frombuffer(r.input_ids, "<u4")[: r.cu_seqlens[-1]] for r in sorted(rows, key=lambda r: r.doc_offsets[0])])
+    assert bpe_codec.TokenBytes(bpe_codec.read_ranks(ranks.value)).decode(*_with_ends(ids[:-1], ranks)) == text.encode()
+
+
+def _with_ends(ids, ranks):
+    data = ids.astype("<u4").tobytes()
+    return data, bpe_codec.TokenBytes(bpe_codec.read_ranks(ranks.value)).ends(data)
