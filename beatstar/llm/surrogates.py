@@ -3,8 +3,8 @@
 A surrogate depends only on the key and the entity, so every mention of one entity in any
 document gets the same one, without a table of entities.  Surrogates are a permutation of
 all values of one shape (digits for digits, vowels for vowels, capitals for capitals), hence
-two entities never share one; listed given names are permuted within their gender and
-script, and other names are checked never to become a listed one.
+two entities never share one.  Names are permuted within groups that no surrogate leaves:
+listed given names of a gender and script, names with one family ending, and all others.
 """
 
 from __future__ import annotations
@@ -21,18 +21,21 @@ from beatstar.llm.arrow import text_chunks
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "f"): "Anna Maria Emma Julia Laura Sarah Sophie Clara Alice Elena Lucia Marta Carmen Isabel Ingrid Katrin Claire Camille Jane Mary Linda Susan Emily Helen".split(),
-    ("latin", "m"): "John Peter Thomas Michael David Daniel Paul Lucas Martin Robert James William Henry George Pierre Louis Carlos Miguel Pablo Javier Hans Stefan Klaus Jürgen".split(),
+    ("latin", "f"): "Anna Maria Emma Julia Laura Sarah Sophie Clara Alice Elena Lucia Marta Carmen Isabel Ingrid Katrin Claire Camille Jane Mary Linda Susan Emily Helen María Ana Fatima Aisha Priya Mei Yuki".split(),
+    ("latin", "m"): "John Peter Thomas Michael David Daniel Paul Lucas Martin Robert James William Henry George Pierre Louis Carlos Miguel Pablo Javier Hans Stefan Klaus Jürgen José Luis Mohammed Ahmed Omar Raj Wei Kenji".split(),
     ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия".split(),
     ("cyrillic", "m"): "Иван Алексей Дмитрий Сергей Андрей Михаил Николай Владимир Павел Олег".split(),
     ("greek", "f"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Δήμητρα Γεωργία Ιωάννα".split(),
     ("greek", "m"): "Γιώργος Δημήτρης Νίκος Κώστας Γιάννης Παναγιώτης Βασίλης Χρήστος".split(),
 }
-# Forms of address, by gender.
+# Forms of address, by gender ("" for both).
 TITLES = {
+    "": "Dr Prof Professor Доктор Профессор".split(),
     "f": "Mrs Ms Miss Frau Madame Mme Señora Sra Signora Госпожа Κυρία".split(),
     "m": "Mr Herr Monsieur Señor Sr Signor Господин Κύριος".split(),
 }
+# Phrases before one's own name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "je m'appelle", "me llamo", "меня зовут", "με λένε"]
 # Letters that stand for each other in surrogates, by script: vowels, then consonants.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèäöüê", "аеиоуыэюя", "бвгдзклмнпрстфхш", "αεηιουω", "βγδζθκλμνξπρστφχ", "0123456789"]
 _PLACES = {c: (a, i) for letters in ALPHABETS for a in (letters, letters.upper() if letters.upper() != letters else "") for i, c in enumerate(a)}
@@ -40,7 +43,8 @@ _FAMILY_ENDINGS = re.compile("(?:ова|ева|ина|ская|ов|ев|ин|с
 
 _LISTED = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 _NAME = re.compile(r" ([^\W\d_]+(?:-[^\W\d_]+)?)")
-_PERSON = re.compile(rf"\b({'|'.join([*TITLES['f'], *TITLES['m'], *_LISTED])})\b\.?(?= )")
+_CUES = [word for words in (*TITLES.values(), _LISTED) for word in words]
+_PERSON = re.compile(rf"\b({'|'.join([*_CUES, *map(str.upper, _CUES)])}|(?i:{'|'.join(INTRODUCTIONS)}))\b\.?(?= )")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"(?<![\w.])(?!\d{4}-\d\d-\d\d)(?:\+|\()?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w])")
 _IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.\w)")
@@ -59,8 +63,11 @@ def _pseudo_random(key: bytes, *parts: object) -> int:
 
 
 def _permuted(key: bytes, kind: str, digits: list[int], bases: list[int]) -> list[int]:
-    """A keyed permutation of all digit strings with these bases (a Feistel network whose
-    halves are added modulo their size)."""
+    """A keyed permutation of all digit strings with these bases that leaves none in place.
+
+    A Feistel network, whose halves are added modulo their size, puts them into a secret order;
+    each is replaced by the next in it.
+    """
     half = len(digits) // 2
 
     def number(part: slice) -> tuple[int, int]:
@@ -70,11 +77,19 @@ def _permuted(key: bytes, kind: str, digits: list[int], bases: list[int]) -> lis
         return value, size
 
     (left, left_size), (right, right_size) = number(slice(half)), number(slice(half, None))
-    for turn in range(8):
+
+    def mix(turn: int, sign: int) -> None:
+        nonlocal left, right
         if turn % 2:
-            left = (left + _pseudo_random(key, kind, tuple(bases), turn, right)) % left_size
+            left = (left + sign * _pseudo_random(key, kind, tuple(bases), turn, right)) % left_size
         else:
-            right = (right + _pseudo_random(key, kind, tuple(bases), turn, left)) % right_size
+            right = (right + sign * _pseudo_random(key, kind, tuple(bases), turn, left)) % right_size
+
+    for turn in range(8):
+        mix(turn, 1)
+    left, right = divmod((left * right_size + right + 1) % (left_size * right_size), right_size)
+    for turn in reversed(range(8)):
+        mix(turn, -1)
     out = []
     for value, part in ((right, bases[half:]), (left, bases[:half])):
         for base in reversed(part):
@@ -134,23 +149,32 @@ def _renamed(key: bytes, group: tuple[str, str]) -> dict[str, str]:
     return dict(zip(names, [*names[1:], names[0]], strict=True))
 
 
+def _family_ending(name: str) -> str:
+    m = _FAMILY_ENDINGS.search(name)
+    return m[0] if m and m.start() > 2 else ""
+
+
 def name_surrogate(key: bytes, name: str) -> str:
     """A listed given name becomes another of its gender and script; any other name keeps
-    its script, its capitals and an ending that tells gender."""
+    its script, its capitals and an ending that tells gender.  A name in capitals gets the
+    surrogate of the same name in small letters, in capitals."""
+    if len(name) > 1 and name.isupper() and name.title().upper() == name:
+        return name_surrogate(key, name.title()).upper()
     if name in _LISTED:
         return _renamed(key, _LISTED[name])[name]
-    ending = m.start() if (m := _FAMILY_ENDINGS.search(name)) and m.start() > 2 else len(name)
-    new = same_shape(key, "name", name[:ending]) + name[ending:]
-    while new in _LISTED:  # those are taken
-        new = same_shape(key, "name", new[:ending]) + new[ending:]
-    return new
+    ending = _family_ending(name)
+    new = name
+    while True:
+        new = same_shape(key, "name", new.removesuffix(ending)) + ending
+        if new == name or (new not in _LISTED and _family_ending(new) == ending):  # others belong to another group
+            return new
 
 
 def entities(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, surrogate) of the personal data in a text, without overlaps.
 
-    Persons are found by a form of address or a listed given name before capitalised words;
-    their names are then replaced wherever else the text has them.
+    Persons are found by a form of address, an introduction or a listed given name before
+    capitalised words; their names are then replaced wherever else the text has them.
     """
     found = []
     if "@" in text:
@@ -167,11 +191,12 @@ def entities(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
     names: set[str] = set()
     for m in _PERSON.finditer(text):
         words, end = [], m.end()
-        while len(words) < 3 and (word := _NAME.match(text, end)) and word[1][0].isupper():
+        in_capitals = m[1].isupper()
+        while len(words) < 3 and (word := _NAME.match(text, end)) and (word[1].isupper() if in_capitals else word[1][0].isupper()):
             words.append(word[1])
             end = word.end()
         if words:
-            names.update([m[1], *words] if m[1] in _LISTED else words)
+            names.update([m[1], *words] if m[1] in _LISTED or m[1].title() in _LISTED else words)
     if names:
         mention = re.compile(rf"\b(?:{'|'.join(sorted(map(re.escape, names), key=len, reverse=True))})\b")
         found += [(*m.span(), "name", name_surrogate(key, m[0])) for m in mention.finditer(text)]

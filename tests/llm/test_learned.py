@@ -78,6 +78,31 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert "Schmidt" not in rows[0].text and rows[1].text == "" and rows[2].text == "plain text 2018-11-01 12:30"
 
 
+def test_no_two_names_share_a_surrogate():
+    # invented names
+    rng = random.Random(8)
+    for vowels, consonants, endings in (("αεηιου", "βγδζθκλμν", ["", "ος", "ης", "ου"]), ("аеиоу", "бвгдзклмн", ["", "ов", "ова", "ин", "ский"]), ("aeiou", "bcdfghkln", [""])):
+        names = {"".join(rng.choice(letters) for letters in (consonants, vowels) * rng.choice([1, 2])).title() + rng.choice(endings) for _ in range(6_000)}
+        found = {name: surrogates.name_surrogate(KEY, name) for name in names}
+        assert len(set(found.values())) == len(names)
+        assert not any(new == name or new in surrogates._LISTED for name, new in found.items())
+    assert surrogates.name_surrogate(KEY, "SMITH") == surrogates.name_surrogate(KEY, "Smith").upper()
+
+
+def test_persons_are_found_by_what_stands_before_them():
+    # invented persons
+    text = "My name is Priya Raghunathan. Ask Wei Zhang, JOHN SMITH, José García or Dr. Müller. The Apache License"
+    found = {text[a:b] for a, b, _, _ in surrogates.entities(text, KEY)}
+    assert found == {"Priya", "Raghunathan", "Wei", "Zhang", "JOHN", "SMITH", "José", "García", "Müller"}
+
+
+def test_texts_without_rows_or_with_clashing_columns(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, entities int")
+    assert surrogates.replace_personal_data(empty, KEY).collect() == []
+    same = spark.createDataFrame([(1, "Mr Smith", 5), (1, "Mr Smith", 6), (None, "Mr Smith", 7)], "doc_id long, text string, entities int")
+    assert len({r.text for r in surrogates.replace_personal_data(same, KEY).collect()}) == 1
+
+
 def test_short_addresses_and_grouped_numbers_are_replaced():
     # invented numbers
     text = "Ping 10.0.0.1, 8.8.8.8 or 10.1.2.34 612 345 678. Id 123-45-6789, call 555-0123 or 12 34 56 78"
