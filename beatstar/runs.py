@@ -23,6 +23,8 @@ from beatstar.operators import (
     audience,
     core,
     dimensions,
+    feedback,
+    forecast,
     graph,
     lake,
     listening,
@@ -620,3 +622,14 @@ def concurrent_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artists_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per catalog artist with its most frequent name and place."""
     return artists.artists_master(song_feed(spark, tables_dir))
+
+
+def song_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, thumbs and playlist adds of every song, and the share of thumbs that point up."""
+    return feedback.song_feedback(listen_log(spark, tables_dir))
+
+
+def song_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected plays of every catalog song in the coming week."""
+    use_utc(spark)
+    return forecast.song_demand_forecast(lake_songplays(spark, tables_dir))
