@@ -41,7 +41,7 @@ from beatstar.operators import (
     trends,
     warehouse,
 )
-from beatstar.plans import erasure, lake_jobs, lake_versions, warehouse_jobs
+from beatstar.plans import erasure, lake_jobs, lake_versions, replay, warehouse_jobs
 from beatstar.session import materialize, new_work_dir, use_utc
 from beatstar.sinks import datasets
 from beatstar.sinks.warehouse_tables import Warehouse
@@ -408,6 +408,15 @@ def stage_json_auto(spark: SparkSession, tables_dir: str, prefix: str = "incomin
     return wh.table("staging_events")
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str, prefix: str = "incoming/") -> DataFrame:
+    """Stage the raw lines, then load those quarantined lines that can be repaired; returns these."""
+    use_utc(spark)
+    wh, root = _warehouse(spark, "replay")
+    lines = log_lines_source.read_log_lines(spark, feeds.table_path(tables_dir, "log_lines"))
+    replay.stage_replayable(wh, lines, prefix, f"{root}/quarantine")
+    return replay.replay_quarantine(wh, f"{root}/quarantine")
+
+
 def check_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured NULL check of the fact's user_id, on every fact row."""
     return quality.check_null_count(wh_songplays(spark, tables_dir), "songplays", "user_id", 0)

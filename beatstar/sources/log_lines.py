@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatstar import schemas
+from beatstar.functions.keys import strip_blanks
 
 LOG_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -51,7 +52,31 @@ def _kind_ok(kind: Column, dtype: T.DataType) -> Column:
     return absent | kind.isin(_WHOLE_KINDS) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def classify_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def _numbers_as_written(text: Column) -> Column:
+    """A struct of the fields that hold a number in a JSON line, as text: Spark's JSON functions
+    would return 1.50 as 1.5 and 1e3 as 1000.0."""
+    bare = F.regexp_replace(text, r"\\.", "")  # strings don't matter here, so their escapes may go
+    marked = F.regexp_replace(bare, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0002")
+    quoted = F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
+    return F.from_json(quoted, T.StructType([T.StructField(name, T.StringType()) for name, _ in schemas.LISTEN_LOG_FIELDS]))
+
+
+def _of_due_kind(value: Column, written: Column, dtype: T.DataType) -> Column:
+    """A JSON value of the kind its field needs, where only the kind is wrong.
+
+    ``written`` is a number as it stands in the line.
+    """
+    kind, content = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    if isinstance(dtype, T.StringType):
+        return F.when(_kind_ok(kind, T.DoubleType()) & (kind != "VOID"), F.coalesce(written, content).cast("variant")).otherwise(value)
+    number = strip_blanks(content)
+    return F.when((kind == "STRING") & number.rlike(_JSON_NUMBER), F.try_parse_json(number)).otherwise(value)
+
+
+def classify_lines(lines: DataFrame, text_col: str = "value", forgive_kinds: bool = False) -> DataFrame:
     """Add ``outcome`` and the 18 parsed fields (NULL unless ``ok``) to raw lines.
 
     "Exactly one object" is checked with two wrappers around the text, because the
@@ -59,6 +84,8 @@ def classify_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     when ``V`` parses to an OBJECT, ``[V]`` parses to a one-element array and
     ``{"v":V}`` parses to an object with the single key ``v``.  Whatever trails the
     first object breaks at least one of the two wrappers.
+
+    With ``forgive_kinds`` numbers may be written as text and texts as numbers.
     """
     accept_repeated_keys(lines.sparkSession)
     text = F.col(text_col)
@@ -73,10 +100,12 @@ def classify_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
     df = lines.withColumn("_v", parsed).withColumn("_one", F.coalesce(one_object, F.lit(False)))
     v = F.col("_v")
-    kinds_ok = [
-        _kind_ok(F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")), dtype)
-        for name, dtype in schemas.LISTEN_LOG_FIELDS
-    ]
+    values = {name: F.variant_get(v, f"$.{name}", "variant") for name, _ in schemas.LISTEN_LOG_FIELDS}
+    if forgive_kinds:
+        df = df.withColumn("_written", _numbers_as_written(text))
+        df = df.withColumns({f"_{name}": _of_due_kind(values[name], F.col(f"_written.{name}"), dtype) for name, dtype in schemas.LISTEN_LOG_FIELDS})
+        values = {name: F.col(f"_{name}") for name in values}
+    kinds_ok = [_kind_ok(F.schema_of_variant(values[name]), dtype) for name, dtype in schemas.LISTEN_LOG_FIELDS]
     all_ok = kinds_ok[0]
     for k in kinds_ok[1:]:
         all_ok = all_ok & k
@@ -88,10 +117,10 @@ def classify_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
     df = df.withColumn("outcome", outcome)
     fields = {
-        name: F.when(F.col("outcome") == "ok", F.try_variant_get(v, f"$.{name}", dtype.simpleString()))
+        name: F.when(F.col("outcome") == "ok", F.try_variant_get(values[name], "$", dtype.simpleString()))
         for name, dtype in schemas.LISTEN_LOG_FIELDS
     }
-    return df.withColumns(fields).drop("_v", "_one")
+    return df.withColumns(fields).drop("_v", "_one", "_written", *(f"_{name}" for name in fields))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
