@@ -55,11 +55,12 @@ def time_table(plays: DataFrame) -> DataFrame:
     )
 
 
-def songplays_table(plays: DataFrame, records: DataFrame) -> DataFrame:
+def songplays_table(plays: DataFrame, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Plays left-joined to catalog records with a generated 64-bit id.
 
     ``monotonically_increasing_id`` is unique across the output (partition index in
-    the upper bits) without a shuffle or a global counter.
+    the upper bits) without a shuffle or a global counter.  ``keep`` names columns of the
+    plays to add.
     """
     joined = match_plays(plays, catalog_keys(records))
     cal = calendar_columns("ts")
@@ -75,6 +76,7 @@ def songplays_table(plays: DataFrame, records: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"),
         cal["year"].alias("year"),
         cal["month"].alias("month"),
+        *keep,
     )
 
 

@@ -41,7 +41,7 @@ from beatstar.operators import (
     trends,
     warehouse,
 )
-from beatstar.plans import erasure, lake_jobs, lake_versions, replay, warehouse_jobs
+from beatstar.plans import erasure, lake_jobs, lake_update as lake_updates, lake_versions, replay, warehouse_jobs
 from beatstar.session import materialize, new_work_dir, use_utc
 from beatstar.sinks import datasets
 from beatstar.sinks.warehouse_tables import Warehouse
@@ -303,6 +303,19 @@ def lake_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_versions.version_counts(spark, out)
 
 
+def lake_update(spark: SparkSession, tables_dir: str, cutoff: str = "song_data/M") -> DataFrame:
+    """Build the lake by three runs, each adding the files that came since the one before.
+
+    The last run brings the catalog from ``cutoff`` on; returns the rows of every dataset.
+    """
+    use_utc(spark)
+    songs, log, root = song_feed(spark, tables_dir), listen_log(spark, tables_dir), _lake_out(spark, "updates")
+    early = songs.where(F.col("file_path") < cutoff)
+    for catalog, until in ((early, "log_data/2018/12"), (early, "log_data/2019"), (songs, "log_data/~")):
+        lake_updates.update_lake(spark, catalog, log.where(F.col("file_path") < until), root)
+    return lake_updates.updated_counts(spark, root)
+
+
 def write_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the users dimension unpartitioned and return what reads back."""
     path = new_work_dir(spark, "users") + "/users"
