@@ -55,6 +55,7 @@ CASES = {
     "sessionize_by_gap": (runs.sessionize_by_gap, listening.SESSIONIZE_BY_GAP_SQL),
     "users_level_history": (runs.users_level_history, listening.USERS_LEVEL_HISTORY_SQL),
     "time_to_cancel": (runs.time_to_cancel, listening.TIME_TO_CANCEL_SQL),
+    "lake_update": (runs.lake_update, lake_jobs.LAKE_ETL_COUNTS_SQL),
     "song_feedback": (runs.song_feedback, feedback.SONG_FEEDBACK_SQL),
     "level_conversions": (runs.level_conversions, listening.LEVEL_CONVERSIONS_SQL),
     "churned_users": (runs.churned_users, listening.CHURNED_USERS_SQL),
