@@ -4,6 +4,10 @@ Two names within two edits of each other share at least one of three equal piece
 two places at most.  Each catalog name is therefore stored under its three pieces, and each
 played name looks up the pieces it may share.  Only names that meet there are compared, and
 no pair within the distance is missed.
+
+Of the pieces, counted from 0, some piece p is unedited and has exactly p edits before it, which
+leaves it at most ``MAX_EDITS - p`` edits after it.  So p bounds how far the piece is shifted from
+the start of the name, and the rest how far from its end; other places need no look-up.
 """
 
 from __future__ import annotations
@@ -35,6 +39,21 @@ def _names(rows: DataFrame, song: str, artist: str) -> DataFrame:
     return named.withColumn("name", F.concat("k_song", F.lit(_BETWEEN), "k_artist")).where(F.col("name").isNotNull())
 
 
+def _met_at(piece_text):
+    """One number for where names meet; names that meet by a clash of hashes are compared and part."""
+    return F.xxhash64("length", "piece", piece_text).alias("place")
+
+
+def looked_up(names: DataFrame) -> DataFrame:
+    """Each (k_song, k_artist, name) under every ``place`` where a catalog name within the distance may lie."""
+    shifts = F.array(*[F.lit(i) for i in range(-MAX_EDITS, MAX_EDITS + 1)])
+    asked = names.withColumn("length", F.explode(F.transform(shifts, lambda s: F.length("name") + s))).where("length > 0")
+    asked = _with_pieces(asked, F.col("length")).withColumn("shift", F.explode(shifts))
+    asked = asked.where(f"abs(shift) <= piece AND abs(length(name) - length - shift) <= {MAX_EDITS} - piece")
+    return asked.where("start + shift >= 0 AND start + shift + size <= length(name)").select(
+        "k_song", "k_artist", _met_at(F.substr("name", F.col("start") + F.col("shift") + 1, F.col("size"))))
+
+
 def nearest_songs(played: DataFrame, songs: DataFrame) -> DataFrame:
     """(k_song, k_artist, distance, song_id): the nearest catalog song within two edits of each
     distinct played (song, artist), by smallest song_id among equals.
@@ -43,20 +62,14 @@ def nearest_songs(played: DataFrame, songs: DataFrame) -> DataFrame:
     """
     catalog = _names(songs, "title", "artist_name").groupBy("k_song", "k_artist", "name").agg(F.min("song_id").alias("song_id"))
     stored = _with_pieces(catalog.withColumn("length", F.length("name")), F.col("length")).select(
-        "length", "piece", F.substr("name", F.col("start") + 1, F.col("size")).alias("text"),
+        _met_at(F.substr("name", F.col("start") + 1, F.col("size"))),
         F.col("k_song").alias("title"), F.col("k_artist").alias("artist_name"), "song_id")
 
-    shifts = F.array(*[F.lit(i) for i in range(-MAX_EDITS, MAX_EDITS + 1)])
-    asked = _names(played, "song", "artist").select("k_song", "k_artist", "name").distinct()
-    asked = asked.withColumn("length", F.explode(F.transform(shifts, lambda s: F.length("name") + s))).where("length > 0")
-    asked = _with_pieces(asked, F.col("length")).withColumn("shift", F.explode(shifts))
-    asked = asked.where("start + shift >= 0 AND start + shift + size <= length(name)").select(
-        "k_song", "k_artist", "length", "piece",
-        F.substr("name", F.col("start") + F.col("shift") + 1, F.col("size")).alias("text"))
+    asked = looked_up(_names(played, "song", "artist").select("k_song", "k_artist", "name").distinct())
 
     song_edits = F.levenshtein("k_song", "title", MAX_EDITS)
     artist_edits = F.levenshtein("k_artist", "artist_name", MAX_EDITS)
-    near = asked.join(stored, ["length", "piece", "text"]).select(
+    near = asked.join(stored, "place").select(
         "k_song", "k_artist", "song_id", song_edits.alias("song_edits"), artist_edits.alias("artist_edits"))
     near = near.where(f"song_edits >= 0 AND artist_edits >= 0 AND song_edits + artist_edits <= {MAX_EDITS}")
     best = F.min(F.struct((F.col("song_edits") + F.col("artist_edits")).alias("distance"), "song_id"))

@@ -42,3 +42,8 @@ def test_case_blanks_and_nulls(spark):
     played = played_frame(spark, [(" οδοσ ", "iz"), (None, "iz"), ("unlike any", None)])
     got = {r.song: (r.distance, r.song_id) for r in spelling.suggest_catalog_matches(played, songs).collect()}
     assert got == {" οδοσ ": (0, "S1"), None: (None, None), "unlike any": (None, None)}
+
+
+def test_a_name_is_looked_up_only_where_a_near_one_can_lie(spark):
+    name = spark.createDataFrame([("abcdefghijklmnop", "qrstuvwxyz", "abcdefghijklmnop\u0001qrstuvwxyz")], "k_song string, k_artist string, name string")
+    assert spelling.looked_up(name).count() == 19
