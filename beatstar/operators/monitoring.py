@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatstar import schemas
 from beatstar.functions.calendar import utc_date
 from beatstar.functions.keys import strip_blanks
-from beatstar.operators.core import PLAY_PAGE
+from beatstar.operators.core import PLAY_PAGE, by_session
 from beatstar.operators.staging import BAD_USER_SQL, bad_user_id, event_reason, long_text, long_text_sql
 
 
@@ -36,10 +36,11 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
 
     Rows are first counted per (event, file); then the earliest file of each event is
     found with a window partitioned by the event's columns - groups as small as the
-    number of deliveries of one event, so no key is hot.
+    number of deliveries of one event, so no key is hot.  Both find the copies of an event in one
+    task, as ``by_session`` brings them there.
     """
     cols = schemas.LOG_COLUMNS
-    per_file = log.groupBy(*cols, "file_path").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = by_session(log).groupBy(*cols, "file_path").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*cols)
     per_file = per_file.withColumn("_first", F.min("file_path").over(w))
     out = per_file.groupBy("file_path").agg(

@@ -53,7 +53,7 @@ def test_constraints_are_checked_on_stored_tables(spark, small):
 
 def test_tasks_that_read_the_log_keep_no_events(spark, small):
     """Copies of an event meet by session; nothing is aggregated before that shuffle."""
-    for fn, shuffles in [(runs.dedup_log_rows, 1)]:
+    for fn, shuffles in [(runs.dedup_log_rows, 1), (runs.duplicate_deliveries, 2)]:
         p = plan(fn(spark, small))
         assert p.count("Exchange hashpartitioning(") == shuffles, fn.__name__
         assert "HashAggregate" not in p[p.rindex("Exchange hashpartitioning(sessionId"):].split("\n\n")[0], fn.__name__
