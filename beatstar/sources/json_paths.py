@@ -32,9 +32,13 @@ def select_paths(lines: DataFrame, paths: list[str], schema: T.StructType, text_
     if len(paths) != len(schema.fields):
         raise ValueError(f"{len(paths)} paths for {len(schema.fields)} columns")
     accept_repeated_keys(lines.sparkSession)
-    cols, lost = [], F.try_parse_json(F.col(text_col)).isNull()
-    for p, field in zip(paths, schema.fields):
-        raw = F.get_json_object(F.col(text_col), p)
+    found = [F.get_json_object(F.col(text_col), p).alias(f"_value{i}") for i, p in enumerate(paths)]
+    no_json = F.try_parse_json(F.col(text_col)).isNull().alias("_no_json")
+    # As generated columns the values are extracted once a line; later filters would repeat it.
+    lines = lines.select("*", F.inline(F.array(F.struct(no_json, *found))))
+    cols, lost = [], F.col("_no_json")
+    for i, field in enumerate(schema.fields):
+        raw = F.col(f"_value{i}")
         value = raw if isinstance(field.dataType, T.StringType) else raw.try_cast(field.dataType)
         cols.append(value.alias(field.name))
         lost = lost | (raw.isNotNull() & value.isNull())

@@ -6,7 +6,8 @@ from __future__ import annotations
 import datetime as dt
 
 from beatstar import runs
-from beatstar.sources import feeds
+from beatstar.operators import staging
+from beatstar.sources import feeds, json_paths
 
 
 def plan(df) -> str:
@@ -57,3 +58,12 @@ def test_tasks_that_read_the_log_keep_no_events(spark, small):
         p = plan(fn(spark, small))
         assert p.count("Exchange hashpartitioning(") == shuffles, fn.__name__
         assert "HashAggregate" not in p[p.rindex("Exchange hashpartitioning(sessionId"):].split("\n\n")[0], fn.__name__
+
+
+def test_each_json_path_is_extracted_once_a_line(spark, tmp_path):
+    (tmp_path / "log_data/2018/11").mkdir(parents=True)
+    (tmp_path / "log_data/2018/11/2018-11-01-events.json").write_text('{"userId": "7", "ts": 1541106106796}\n')
+    staged = staging.stage_events(json_paths.read_log_json_paths(spark, str(tmp_path)))[0]
+    assert [(r.userid, r.ts) for r in staged.collect()] == [(7, 1541106106796)]
+    p = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < p.count("get_json_object(") <= len(json_paths.LOG_PATHS)
